@@ -15,7 +15,10 @@ UNKNOWN_DIRECTION = "Unknown"
 
 KELVIN_OFFSET = 273.15
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def to_celsius(kelvin: Column) -> Column:
@@ -44,7 +47,7 @@ def compass_point(degrees: Column) -> Column:
 
 def epoch_to_utc_ntz(epoch_seconds: Column) -> Column:
     """Epoch seconds to the UTC wall clock as TIMESTAMP_NTZ, in any session zone."""
-    return F.timestamp_add("SECOND", epoch_seconds.cast("bigint"), _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", epoch_seconds.cast("bigint"), _epoch_ntz())
 
 
 def epoch_to_local(epoch_seconds: Column, zone: str = ARGENTINA_ZONE) -> Column:

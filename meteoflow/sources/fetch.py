@@ -90,7 +90,7 @@ def fetch_partition(
                             "poll_id": int(poll_id),
                             "location_id": int(r.location_id),
                             "attempt": attempt,
-                            "requested_at": pd.Timestamp(started, unit="s", tz="UTC"),
+                            "requested_at": pd.Timestamp(int(started * 1_000_000), unit="us", tz="UTC"),
                             "http_status": status,
                             "latency_ms": int((clock() - started) * 1000),
                             "error": redact(error),
