@@ -45,13 +45,15 @@ def resolve_fetch_attempts(attempts: DataFrame) -> DataFrame:
     last attempt's transport error with any API key masked.
     """
     log = distinct_attempts(attempts).withColumn("_ok", valid_response(F.col("http_status"), F.col("body")))
-    ok_attempt = F.when(F.col("_ok"), F.col("attempt"))
+    # Attempt order; a request retried within one poll can log the same attempt
+    # number twice, and then the earlier request time (then log id) comes first.
+    position = F.struct("attempt", "requested_at", "attempt_id")
+    ok_position = F.when(F.col("_ok"), position)
     agg = log.groupBy(*REQUEST_KEY).agg(
-        F.min(ok_attempt).alias("_first_ok"),
-        F.min_by(F.col("attempt_id"), ok_attempt).alias("_ok_id"),
+        F.min(ok_position).alias("_first"),
         F.count_distinct("attempt").alias("_n"),
-        F.max_by(F.struct("http_status", "error"), F.col("attempt")).alias("_last"),
-    )
+        F.max_by(F.struct("http_status", "error"), position).alias("_last"),
+    ).withColumn("_first_ok", F.col("_first.attempt")).withColumn("_ok_id", F.col("_first.attempt_id"))
     success = F.col("_first_ok").isNotNull()
     return agg.select(
         *REQUEST_KEY,
