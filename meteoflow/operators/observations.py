@@ -38,21 +38,13 @@ def late_data_outcomes(
     surv = walk.select(G._K0, G._K1, "seq", "kept", "hw_before", "hw_after")
     labelled = keyed.join(surv, [G._K0, G._K1, "seq"], "left")
     is_survivor = F.col("kept").isNotNull()
-    # Survivor rows carry their marks; the rest are probes of the as-of lookup.
-    probes = labelled.where(~is_survivor & F.col("dt").isNotNull()).select("seq", "name", "dt", G._K0, G._K1)
+    # Survivor rows carry their marks; every other row (NULL dt included) takes
+    # the mark after the last survivor before it, by one as-of lookup.
+    probes = labelled.where(~is_survivor).select("seq", "name", "dt", G._K0, G._K1)
     refs = surv.select(G._K0, G._K1, "seq", F.col("hw_after").alias("hw"))
     looked = asof_previous(probes, refs, [G._K0, G._K1], "seq", "hw", blocks, splits)
-    direct = labelled.where(is_survivor | F.col("dt").isNull()).select(
-        "seq", "name", "dt", F.when(is_survivor, F.col("hw_before")).alias("hw"), F.coalesce("kept", F.lit(False)).alias("kept")
-    )
-    # A NULL-dt row still reports its name's mark at that point.
-    nulls = direct.where(F.col("dt").isNull()).select("seq", "name", "dt", *G.key_columns(F.col("name")))
-    nulls = asof_previous(nulls, refs, [G._K0, G._K1], "seq", "hw", blocks, splits).select("seq", "name", "dt", "hw", F.lit(False).alias("kept"))
-    allrows = (
-        direct.where(F.col("dt").isNotNull())
-        .unionByName(looked.select("seq", "name", "dt", "hw", F.lit(False).alias("kept")))
-        .unionByName(nulls)
-    )
+    direct = labelled.where(is_survivor).select("seq", "name", "dt", F.col("hw_before").alias("hw"), "kept")
+    allrows = direct.unionByName(looked.select("seq", "name", "dt", "hw", F.lit(False).alias("kept")))
     if start is not None:
         marks = start.select(*G.key_columns(F.col("name")), F.col("hw").alias("_start"))
         marks = marks.groupBy(G._K0, G._K1).agg(F.max("_start").alias("_start"))

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from meteoflow import schemas as S
 
-PROVIDER_URL = "https://api.openweathermap.org/data/2.5/weather"
 MAX_ATTEMPTS = 5
 TIMEOUT_S = 10
 _APPID = re.compile(r"(?i)(appid=)[^&\s'\"]*")
@@ -69,7 +68,7 @@ def fetch_partition(
     poll_id: int,
     transport: Callable = urllib_transport,
     sleep: Callable[[float], None] = time.sleep,
-    url: str = PROVIDER_URL,
+    url: str = "",
     clock: Callable[[], float] = time.time,
 ):
     """The per-task fetch loop, for `mapInPandas` over the location table."""
@@ -116,10 +115,13 @@ def fetch_observations(
     partitions: int = 4,
     transport: Callable = urllib_transport,
     sleep: Callable[[float], None] = time.sleep,
-    url: str = PROVIDER_URL,
+    url: str = "",
 ) -> DataFrame:
     """The attempt log of one poll of every location (schema of `poll_attempts`).
 
+    `url` is the provider's current-weather endpoint; each request sends the
+    location's `lat`, `lon` and the `appid` key.
+
     Write the result once (for example append it to the landed log) before
     resolving it: recomputing this DataFrame calls the provider again.
     """
