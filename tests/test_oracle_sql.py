@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import duckdb
@@ -13,11 +14,21 @@ QUERIES = {
     "scan_locations": catalog.scan_locations,
     "name_collisions": catalog.name_collisions,
     "target_value_audit": catalog.target_value_audit,
+    "min_gap_filter": catalog.min_gap_filter,
+    "curate_observations": catalog.curate_observations,
+    "daily_city_weather": catalog.daily_city_weather,
+    "daily_coverage": catalog.daily_coverage,
 }
 TABLES = ["raw_observations", "poll_attempts", "locations", "curated_target"]
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, list):
