@@ -1,7 +1,7 @@
 """The fetch log: one row per HTTP attempt, up to five per request.
 
-A request is (poll_id, location_id). Attempts are taken in attempt order; the
-first one with status 200 whose body is a complete JSON object decides the
+A request is (poll_id, location_id). Attempts are taken in the order they were
+sent (request time, then attempt number, then log id); the first one with status 200 whose body is a complete JSON object decides the
 request as a success. Everything here is a partial aggregate per request or a
 row-wise expression, so no step gathers a request's log anywhere but in the
 aggregate's buffer (at most five attempts).
@@ -45,9 +45,10 @@ def resolve_fetch_attempts(attempts: DataFrame) -> DataFrame:
     last attempt's transport error with any API key masked.
     """
     log = distinct_attempts(attempts).withColumn("_ok", valid_response(F.col("http_status"), F.col("body")))
-    # Attempt order; a request retried within one poll can log the same attempt
-    # number twice, and then the earlier request time (then log id) comes first.
-    position = F.struct("attempt", "requested_at", "attempt_id")
+    # Attempts in the order they were sent. A place polled more than once within
+    # one poll hour logs the same attempt numbers again; time order then decides,
+    # which is also the order in which a stream sees them.
+    position = F.struct("requested_at", "attempt", "attempt_id")
     ok_position = F.when(F.col("_ok"), position)
     agg = log.groupBy(*REQUEST_KEY).agg(
         F.min(ok_position).alias("_first"),

@@ -1,9 +1,11 @@
 """Settling fetch requests as attempt records land.
 
 A request's state holds which attempts were seen and the latest one's status
-and error. It is settled, emitted once and dropped as soon as a valid response
-arrives or its fifth attempt does; requests that never settle emit nothing and
-expire once the event-time watermark passes them by `expire_after`.
+and error. It is settled and emitted once as soon as a valid response arrives
+or its fifth attempt does; afterwards its state only marks it settled, so later
+records of the same request change nothing. Every state expires once the
+event-time watermark passes its latest record by `expire_after`; requests
+that never settle emit nothing.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField("last_status", T.IntegerType()),
         T.StructField("last_error", T.StringType()),
         T.StructField("latest_ms", T.LongType()),
+        T.StructField("settled", T.BooleanType()),
     ]
 )
 
@@ -45,33 +48,36 @@ def _settle(expire_ms: int):
             state.remove()
             return
         if state.exists:
-            mask, last_attempt, last_status, last_error, latest = state.get
+            mask, last_attempt, last_status, last_error, latest, settled = state.get
         else:
-            mask, last_attempt, last_status, last_error, latest = 0, 0, None, None, 0
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["attempt", "attempt_id"])
+            mask, last_attempt, last_status, last_error, latest, settled = 0, 0, None, None, 0, False
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["requested_ms", "attempt", "attempt_id"])
+        if settled:
+            # Already emitted: later records of the request change nothing.
+            latest = max(latest, int(pdf["requested_ms"].max()))
+            state.update((mask, last_attempt, last_status, last_error, latest, True))
+            state.setTimeoutTimestamp(latest + expire_ms)
+            return
         out = None
         for row in pdf.itertuples(index=False):
             attempt = int(row.attempt)
             mask |= 1 << attempt
             latest = max(latest, int(row.requested_ms))
-            if attempt >= last_attempt:
-                last_attempt = attempt
-                last_status = None if pd.isna(row.http_status) else int(row.http_status)
-                last_error = None if row.error is None or pd.isna(row.error) else row.error
+            last_attempt = attempt
+            last_status = None if pd.isna(row.http_status) else int(row.http_status)
+            last_error = None if row.error is None or pd.isna(row.error) else row.error
             if row.ok:
                 out = (key[0], key[1], "success", attempt, int(row.attempt_id), 200, None)
                 break
             if attempt == MAX_ATTEMPTS:
                 out = (key[0], key[1], "failed", bin(mask).count("1"), None, last_status, last_error)
                 break
+        state.update((mask, last_attempt, last_status, last_error, latest, out is not None))
+        state.setTimeoutTimestamp(latest + expire_ms)
         if out is not None:
-            state.remove()
             yield pd.DataFrame([out], columns=OUTCOME_SCHEMA.fieldNames()).astype(
                 {"attempts": "int32", "success_attempt_id": "Int64", "last_status": "Int32"}
             )
-            return
-        state.update((mask, last_attempt, last_status, last_error, latest))
-        state.setTimeoutTimestamp(latest + expire_ms)
 
     return settle
 

@@ -71,7 +71,7 @@ def _resolve_model(rows):
             by_req.setdefault((r.poll_id, r.location_id), []).append(r)
     out = {}
     for k, atts in by_req.items():
-        atts.sort(key=lambda r: (r.attempt, r.requested_at, r.attempt_id))
+        atts.sort(key=lambda r: (r.requested_at, r.attempt, r.attempt_id))
         ok = None
         for a in atts:
             try:
