@@ -71,7 +71,9 @@ def distinct_times(obs: DataFrame, key: str = "name", time: str = "dt", order: s
         .groupBy(_K0, _K1, "dt")
         .agg(F.min(F.struct("seq", "seq2")).alias("_first"))
         .select(_K0, _K1, "dt", "_first.seq", "_first.seq2")
-        .withColumn(_DAY, F.floor(F.col("dt") / F.lit(BLOCK_SECONDS)).cast("bigint"))
+        # Never NULL (dt is not), and declared so: otherwise joins on the day infer
+        # extra filters that make the plan's branches differ and block exchange reuse.
+        .withColumn(_DAY, F.coalesce(F.floor(F.col("dt") / F.lit(BLOCK_SECONDS)).cast("bigint"), F.lit(0).cast("bigint")))
     )
 
 
