@@ -1,6 +1,6 @@
 """Backward as-of lookup by arrival order, split so that no key lands in one task.
 
-For each probe row, the value of the last reference row of the same key with a
+For each probe row, the value of the last lookup row of the same key with a
 smaller order value. A window partitioned by key alone would send a hot key to
 one task; instead the order axis is cut into blocks at approximate quantiles,
 each (key, block) is scanned by its own window, and a small per-(key, block)
