@@ -38,6 +38,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     while True:
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)"))).first()
         if now == before:
-            return stars.select("node", F.col("parent").alias("component"))
+            roots = stars.select(F.col("parent").alias("node"), "parent").distinct()
+            return stars.union(roots).toDF("node", "component")
         before = now
         stars = materialize(_small_star(_large_star(stars)), "edges")
