@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.llm.decontaminate import find_contamination
+from meteoflow.llm.embeddings import near_duplicate_vectors
 from meteoflow.llm.language import identify_language, labelled_texts, train_language_model
+from meteoflow.llm.minhash import near_duplicates
 from meteoflow.llm.packing import pack_documents
 from meteoflow.llm.quality import labelled_sample as quality_sample
 from meteoflow.llm.quality import score_quality, train_quality
@@ -73,3 +75,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = train_quality(quality_sample(docs, labels, id="doc_id", text="text", label="quality"))
     scored = score_quality(docs, model, into="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles."""
+    return near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.9."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))

@@ -127,6 +127,13 @@ def _tops(heights: np.ndarray, firsts: np.ndarray, most: int) -> np.ndarray:
     return np.array([a + int(np.argmax(heights[a:b])) for own in cuts for a, b in zip(own[:-1], own[1:])])
 
 
+def _parted(letters: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given stretches with a foreign character put in at one of three places."""
+    room = letters[starts[:, None] + np.arange(SPAN + STRETCH - 1)]
+    altered = np.concatenate([np.insert(room, place, 0, axis=1) for place in (2, 4, 6)])
+    return np.append(altered.ravel(), np.zeros(SPAN + STRETCH, np.int32)), np.arange(len(altered)) * altered.shape[1]
+
+
 def _landmarks(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
     """The words whose share of toxic texts most exceeds that of others, and the most common others.
 
@@ -172,7 +179,8 @@ def train_toxicity(texts: list[str], toxic: list[bool], rounds: int = 5) -> Toxi
     """Learn from whole texts that are labelled as toxic or not.
 
     Which stretch makes a text toxic isn't labelled. It starts as the one nearest
-    to the landmarks and is chosen anew after each round of training; the highest
+    to the landmarks and is chosen anew after each round of training. It also counts
+    with a foreign character put in, as insults are often disguised. The highest
     stretches of the other texts join the examples against it in every round. With
     one class alone, the score is that class's share.
     """
@@ -199,8 +207,9 @@ def train_toxicity(texts: list[str], toxic: list[bool], rounds: int = 5) -> Toxi
         others = _tops(heights, firsts, 8)
         others = others[~labels[np.searchsorted(firsts, others, side="right") - 1]]
         against = np.concatenate((against, _sums(letters, others, basis, row)))
-        rows = np.concatenate((_sums(letters, tops, basis, row), against))
-        solved = _machine(rows, np.arange(len(rows)) < len(tops))
+        toxic_rows = np.concatenate((_sums(letters, tops, basis, row), _sums(*_parted(letters, tops), basis, row)))
+        rows = np.concatenate((toxic_rows, against))
+        solved = _machine(rows, np.arange(len(rows)) < len(toxic_rows))
         weights[used] = basis[:-1] @ solved[:-1]
     return ToxicityModel(weights, *_curve(np.maximum.reduceat(_stretches(letters, weights), firsts), labels))
 

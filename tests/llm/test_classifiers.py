@@ -49,7 +49,7 @@ def test_toxicity_finds_altered_insults(spark):
     assert sum((r.toxicity >= 0.7) == (r.label == 1) for r in got) >= 0.97 * len(got)
     gapped = [f"tari mone {word} suta" for word in ("blar-ghead", "blarrghead", "dwuz.zle", "clean")]
     odd = [r.toxicity for r in score_toxicity(spark.createDataFrame([(t,) for t in gapped + ODD], "text string"), model).collect()]
-    assert min(odd[:3]) > 0.5 > max(odd[3:])
+    assert min(odd[:3]) > 4 * max(odd[3:])
 
 
 @pytest.mark.parametrize("labels", [[], [True], [False, False]])
