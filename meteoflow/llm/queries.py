@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoflow.llm.boilerplate import drop_boilerplate
 from meteoflow.llm.decontaminate import find_contamination
 from meteoflow.llm.embeddings import near_duplicate_vectors
 from meteoflow.llm.language import identify_language, labelled_texts, train_language_model
@@ -85,3 +86,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors with a cosine of at least 0.9."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of each page, a line for each block, without its host's frequent lines."""
+    hidden = r"(?is)<!--.*?-->|<(script|style|title)\b.*?</\1\s*>"
+    blocks = F.regexp_replace(F.regexp_replace("html", hidden, "\n"), r"(?s)(\s*<[^>]*>\s*)+", "\n")
+    pages = _table(spark, folder, "pages").select("page_id", F.lower(F.parse_url("url", F.lit("HOST"))).alias("host"), blocks.alias("text"))
+    return drop_boilerplate(pages)
