@@ -17,6 +17,7 @@ from meteoflow.llm.minhash import near_duplicates
 from meteoflow.llm.packing import pack_documents
 from meteoflow.llm.quality import labelled_sample as quality_sample
 from meteoflow.llm.quality import score_quality, train_quality
+from meteoflow.llm.substrings import find_repeated_strings, remaining_bytes
 from meteoflow.llm.toxicity import labelled_sample as toxicity_sample
 from meteoflow.llm.toxicity import score_toxicity, train_toxicity
 
@@ -94,3 +95,17 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     blocks = F.regexp_replace(F.regexp_replace("html", hidden, "\n"), r"(?s)(\s*<[^>]*>\s*)+", "\n")
     pages = _table(spark, folder, "pages").select("page_id", F.lower(F.parse_url("url", F.lit("HOST"))).alias("host"), blocks.alias("text"))
     return drop_boilerplate(pages)
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, with a checksum of the rest."""
+    found = find_repeated_strings(_table(spark, folder, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    removed = F.aggregate("repeated", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
+    return found.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeated").cast("long").alias("n_spans"),
+        F.sha2(remaining_bytes("text", "repeated"), 256).alias("kept_sha256"),
+    )
