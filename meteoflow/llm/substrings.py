@@ -19,6 +19,7 @@ from pyspark.sql.types import BinaryType
 
 from meteoflow.llm.suffix_sort import sort_windows
 from meteoflow.llm.textbatch import TextSlice, mix, text_slices
+from meteoflow.sources.scratch import materialize
 
 #: Length of the strings that are compared, and of the anchors inside them.
 LENGTH, GRAM = 50, 24
@@ -186,8 +187,8 @@ def find_repeated_strings(docs: DataFrame, *, id: str = "doc_id", text: str = "t
     spark = docs.sparkSession
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stretches = _stretches(texts, _shared_anchors(texts, buckets))
-    first = stretches.groupBy("hash", "stretch").agg(F.min("id").alias("first"))
+    stretches = materialize(_stretches(texts, _shared_anchors(texts, buckets)), "stretches")
+    first = materialize(stretches.groupBy("hash", "stretch").agg(F.min("id").alias("first")), "different-stretches")
     crowded = first.groupBy("hash").count().where(F.col("count") > CROWD).select("hash")
 
     ranges = "hash long, stretch binary, from long, to long"
