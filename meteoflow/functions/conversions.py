@@ -70,3 +70,8 @@ def primary_condition(weather: Column, field: str) -> Column:
 def redact_api_key(text: Column) -> Column:
     """Masks the value of every `appid` query parameter in a URL or message."""
     return F.regexp_replace(text, r"(?i)(appid=)[^&\s'\"]*", "$1***")
+
+
+def start_of_hour(wall_clock: Column) -> Column:
+    """A TIMESTAMP_NTZ cut to the hour, whatever the session's time zone does at that hour."""
+    return F.make_timestamp_ntz(F.year(wall_clock), F.month(wall_clock), F.day(wall_clock), F.hour(wall_clock), F.lit(0), F.lit(0))

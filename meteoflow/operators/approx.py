@@ -30,15 +30,18 @@ def approx_temperature_quantiles(staged: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-def approx_top_descriptions(raw: DataFrame, top: int = 10) -> DataFrame:
+def approx_top_descriptions(raw: DataFrame, top: int = 10, floor: float = 0.005) -> DataFrame:
     """The most frequent first-condition descriptions with their counts.
 
+    Descriptions of less than `floor` of all rows are never listed.
+
     Counting per description is a map-side-combined aggregate whose state is
     one counter per distinct description, so the counts are exact (well inside
     any error bound) at the cost of a sketch; the top-k is taken distributed.
     """
     d = raw.select(primary_condition(F.col("weather"), "description").alias("description"))
     counts = d.where(F.col("description").isNotNull()).groupBy("description").agg(F.count("*").alias("est_count"))
+    counts = counts.where(F.col("est_count") >= floor * raw.count())
     return counts.orderBy(F.col("est_count").desc(), F.col("description")).limit(top)
 
 

@@ -22,9 +22,11 @@ CORRUPT = "_corrupt_record"
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text is one JSON object (truncated text, HTML, arrays and
-    empty strings are not)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON object (truncated text, text after the
+    object, HTML, arrays and empty strings are not)."""
+    # As the only element of an array, the text is read to its end.
+    only = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(body).isNotNull() & only, F.lit(False))
 
 
 def valid_response(status: Column, body: Column) -> Column:
@@ -85,7 +87,7 @@ def parse_document(payload: Column, schema: T.StructType = S.DOCUMENT) -> Column
     NULL and sets the corrupt-record field, leaving the other fields intact.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(payload, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(payload, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"})
 
 
 def parse_payloads(attempts: DataFrame) -> DataFrame:

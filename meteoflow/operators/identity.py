@@ -3,12 +3,10 @@ the connected groups of ids linked through shared names."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from meteoflow.operators.components import connected_components
 
 
 def name_collisions(raw: DataFrame) -> DataFrame:
@@ -21,39 +19,17 @@ def name_collisions(raw: DataFrame) -> DataFrame:
     )
 
 
-def _checkpoint_dir(spark) -> str | None:
-    jsc = spark.sparkContext._jsc
-    d = jsc.sc().getCheckpointDir()
-    return d.get() if d.isDefined() else None
-
-
-def place_identity_groups(raw: DataFrame, max_rounds: int = 100) -> DataFrame:
+def place_identity_groups(raw: DataFrame) -> DataFrame:
     """id, group_id (smallest id of its component), group_size.
 
-    Connected components of the id graph (ids linked by a shared name) by
-    min-label propagation over the bipartite id-name edges: each round every
-    name takes the smallest label of its ids and every id the smallest label of
-    its names. Rounds stop when no label changes; the edge list is first reduced
-    to distinct (id, name) pairs, so a name repeated in millions of rows is one
-    edge per id. Labels are checkpointed each round to keep the plan short.
+    Ids are linked when they share a name, over any number of names. Each id is
+    tied to the smallest id of each of its names, so a name in millions of rows
+    is one link per id.
     """
-    spark = raw.sparkSession
     nodes = raw.where(F.col("id").isNotNull()).select("id").distinct()
-    edges = raw.where(F.col("id").isNotNull() & F.col("name").isNotNull()).select("id", "name").distinct()
-    can_checkpoint = _checkpoint_dir(spark) is not None
-    labels = nodes.select("id", F.col("id").alias("label"))
-    for round_no in range(max_rounds):
-        name_label = edges.join(labels, "id").groupBy("name").agg(F.min("label").alias("nl"))
-        via_names = edges.join(name_label, "name").groupBy("id").agg(F.min("nl").alias("nl"))
-        new = labels.join(via_names, "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("_moved")
-        )
-        if can_checkpoint:
-            new = new.checkpoint(eager=True)
-        moved = new.where("_moved").limit(1).count()
-        labels = new.select("id", "label")
-        if not moved:
-            break
-        log.debug("identity round %d moved labels", round_no)
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+    named = raw.where(F.col("id").isNotNull() & F.col("name").isNotNull()).select("id", "name").distinct()
+    links = named.join(named.groupBy("name").agg(F.min("id").alias("first")), "name").select("id", "first")
+    components = connected_components(links, "id", "first").toDF("id", "component")
+    groups = nodes.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("group_id"))
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "group_id").select("id", "group_id", "group_size")

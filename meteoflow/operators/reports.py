@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions import COMPASS_LABELS
+from meteoflow.functions.conversions import start_of_hour
 
 DAY_SECONDS = 86400
 
@@ -39,7 +40,7 @@ def daily_city_weather(staged: DataFrame) -> DataFrame:
 def hourly_province_temperature(staged: DataFrame) -> DataFrame:
     """Per (province, local clock hour): obs and mean Celsius temperature."""
     obs = staged.where(F.col("date_time").isNotNull())
-    return obs.groupBy("province", F.date_trunc("hour", "date_time").alias("hour")).agg(
+    return obs.groupBy("province", start_of_hour(F.col("date_time")).alias("hour")).agg(
         F.count("*").alias("obs"), F.avg("temperature_celsius").alias("avg_temp")
     ).select("province", F.col("hour").cast("timestamp_ntz").alias("hour"), "obs", "avg_temp")
 

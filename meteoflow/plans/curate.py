@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.operators import gap as G
 from meteoflow.operators import quality as Q
 from meteoflow.operators.flatten import REQUIRED_PATHS, flatten_observations
 from meteoflow.sources import stores
+from meteoflow.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +42,10 @@ def run_curate(spark: SparkSession, raw_path: str, staged_path: str, fmt: str =
     raw = stores.scan_raw(spark, raw_path, fmt, infer)
     Q.require_nonempty(raw, "raw")
     check_raw_store(raw)
-    raw_obs = Observation("raw")
-    raw = raw.observe(raw_obs, F.count("*").alias("rows"))
-    staged_obs = Observation("staged")
-    staged = curate_observations(raw).observe(staged_obs, F.count("*").alias("rows"))
+    # The old snapshot stays in place until the new one is complete and not empty.
+    staged = materialize(curate_observations(raw), "staged")
+    Q.require_nonempty(staged, "staged")
     stores.write_staged(staged, staged_path)
-    log.info("raw rows: %s, staged rows: %s", raw_obs.get["rows"], staged_obs.get["rows"])
-    return staged_obs.get["rows"]
+    rows = staged.count()
+    log.info("raw rows: %s, staged rows: %s", raw.count(), rows)
+    return rows

@@ -57,12 +57,14 @@ def run_load(spark: SparkSession, staged_path: str, target_path: str, rejects_pa
     staged = stores.scan_staged(spark, staged_path)
     Q.require_nonempty(staged, "staged")
     keys = stores.target_keys(target)
-    return load_batch(
-        staged,
-        keys,
-        append=lambda df: stores.append_target(df, target_path),
-        write_rejects=lambda df: df.write.mode("append").parquet(rejects_path),
-    )
+
+    def write_rejects(rejected: DataFrame) -> None:
+        """Adds the rejects that no earlier run has recorded, so a rerun adds none."""
+        if stores.path_exists(spark, rejects_path):
+            rejected = rejected.exceptAll(spark.read.schema(rejected.schema).parquet(rejects_path))
+        rejected.write.mode("append").parquet(rejects_path)
+
+    return load_batch(staged, keys, append=lambda df: stores.append_target(df, target_path), write_rejects=write_rejects)
 
 
 def run_load_jdbc(spark: SparkSession, staged: DataFrame, url: str, table: str, rejects_path: str, properties: dict | None = None) -> int:

@@ -1,9 +1,9 @@
 """Per place and local hour, a running count and mean Celsius temperature of
 landed observations, kept in Spark's state store and merged into a snapshot.
 
-Copies (same arrival number) are dropped within an event-time watermark on
-the arrival time; no row is dropped for lateness of its observation time,
-because the grouping has no event-time column and runs in update mode.
+Copies (same arrival number) are dropped however late they land, and no row is
+dropped for lateness: neither the arrival numbers seen nor the groups expire, so
+the state grows with the arrivals.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoflow.functions import epoch_to_local
-from meteoflow.functions.conversions import KELVIN_OFFSET
+from meteoflow.functions.conversions import KELVIN_OFFSET, start_of_hour
 from meteoflow.streaming.gap_stream import _list_batches
 
 SNAPSHOT_SCHEMA = T.StructType(
@@ -27,11 +27,11 @@ SNAPSHOT_SCHEMA = T.StructType(
 )
 
 
-def hourly_place_aggregate(raw_stream: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
-    deduped = raw_stream.withWatermark("ingested_at", dedupe_delay).dropDuplicates(["seq", "ingested_at"])
+def hourly_place_aggregate(raw_stream: DataFrame) -> DataFrame:
+    deduped = raw_stream.dropDuplicates(["seq"])
     obs = deduped.where(F.col("id").isNotNull() & F.col("dt").isNotNull())
     temp = F.col("main.temp") - F.lit(KELVIN_OFFSET)
-    hour = F.date_trunc("hour", epoch_to_local(F.col("dt"))).cast("timestamp_ntz")
+    hour = start_of_hour(epoch_to_local(F.col("dt")))
     return obs.groupBy("id", hour.alias("hour")).agg(
         F.count("*").alias("obs"), F.sum(temp).alias("temp_sum"), F.count(temp).alias("temp_n")
     )
