@@ -28,7 +28,7 @@ SPAN, DECAY = 6, 0.8
 #: Start positions that make up a stretch.
 STRETCH = 8
 #: Labelled texts of each class that the machine learns from, at most.
-SAMPLE = 3000
+SAMPLE = 2500
 LANDMARKS = 160
 
 #: Bytes as 5-bit letters: a-z in either case, four classes of bytes beyond ASCII,
@@ -151,9 +151,9 @@ def _landmarks(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
 
 def _machine(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
     """Weights (the last one constant) of a linear machine with squared hinge loss, by Newton steps."""
-    rows = np.hstack((features, np.ones((len(features), 1))))
-    signs = np.where(labels, 1.0, -1.0)
-    share = np.where(labels, 0.5 / max(1, labels.sum()), 0.5 / max(1, (~labels).sum()))
+    rows = np.hstack((features, np.ones((len(features), 1), dtype=features.dtype)))
+    signs = np.where(labels, 1.0, -1.0).astype(features.dtype)
+    share = np.where(labels, 0.5 / max(1, labels.sum()), 0.5 / max(1, (~labels).sum())).astype(features.dtype)
     weights = np.zeros(rows.shape[1])
     for _ in range(30):
         inside = signs * (rows @ weights) < 1
@@ -187,8 +187,6 @@ def train_toxicity(texts: list[str], toxic: list[bool], rounds: int = 5) -> Toxi
     labels = np.array(toxic, dtype=bool)
     if labels.all() or not labels.any():
         return ToxicityModel(np.zeros(_GRAMS, np.float32), 0.0, 5.0 if len(labels) and labels.all() else -5.0)
-    parts = [_letters(part.data, part.bounds) for part in text_slices(pa.array(texts, pa.string()), 1 << 62)][0]
-    letters, firsts = parts
     words = _landmarks(texts, labels)
     used, marks = _marks(list(words))
     values, vectors = np.linalg.eigh(marks @ marks.T)
@@ -200,18 +198,23 @@ def train_toxicity(texts: list[str], toxic: list[bool], rounds: int = 5) -> Toxi
 
     weights = np.zeros(_GRAMS, dtype=np.float32)
     weights[used] = (marks * np.array([*words.values()])[:, None]).max(axis=0)
-    against = np.zeros((0, basis.shape[1]), np.float32)
+    sample = pa.array(texts, pa.string())
+    against = []
     for _ in range(rounds):
-        heights = _stretches(letters, weights)
-        tops = _tops(heights, firsts, 1)[labels]
-        others = _tops(heights, firsts, 8)
-        others = others[~labels[np.searchsorted(firsts, others, side="right") - 1]]
-        against = np.concatenate((against, _sums(letters, others, basis, row)))
-        toxic_rows = np.concatenate((_sums(letters, tops, basis, row), _sums(*_parted(letters, tops), basis, row)))
-        rows = np.concatenate((toxic_rows, against))
-        solved = _machine(rows, np.arange(len(rows)) < len(toxic_rows))
+        examples = []
+        for part in text_slices(sample):
+            letters, firsts = _letters(part.data, part.bounds)
+            own, heights = labels[part.first : part.first + part.size], _stretches(letters, weights)
+            tops, others = _tops(heights, firsts, 1)[own], _tops(heights, firsts, 5)
+            others = others[~own[np.searchsorted(firsts, others, side="right") - 1]]
+            if len(tops):
+                examples += [_sums(letters, tops, basis, row), _sums(*_parted(letters, tops), basis, row)]
+            against.append(_sums(letters, others, basis, row))
+        count = sum(map(len, examples))
+        rows = np.concatenate(examples + against)
+        solved = _machine(rows, np.arange(len(rows)) < count)
         weights[used] = basis[:-1] @ solved[:-1]
-    return ToxicityModel(weights, *_curve(np.maximum.reduceat(_stretches(letters, weights), firsts), labels))
+    return ToxicityModel(weights, *_curve(_highest(sample, weights), labels))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, *, id: str, text: str, label: str, most: int = SAMPLE) -> tuple[list[str], list[bool]]:
