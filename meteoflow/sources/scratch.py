@@ -41,5 +41,5 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     The result has no lineage: it is computed once however often it is used.
     """
     path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
