@@ -29,6 +29,8 @@ SPREAD = LENGTH - GRAM + 1
 #: crowded anchors, such as the edges of a passage that many documents share, are
 #: grouped by their whole content instead.
 CROWD = 2_000
+#: Crowded anchors that are sent to every task at most, 8 MB.
+BROADCAST_ANCHORS = 1_000_000
 
 _LAST = np.uint64(2**64 - 1)
 _SPAN = "array<struct<start:long,stop:long>>"
@@ -172,7 +174,7 @@ def _earlier_windows(group: pa.Table) -> pa.Table:
     stops = np.flatnonzero((covered[:-1] == 1) & ((covered[1:] == 0) | breaks))
     at = owner[starts]
     return pa.table(
-        {"hash": group.column("hash").take(pa.array(at)), "stretch": stretches.take(pa.array(at)), "from": offset[starts], "to": offset[stops - 1] + LENGTH}
+        {"hash": group.column("hash").take(pa.array(at)), "digest": group.column("digest").take(pa.array(at)), "from": offset[starts], "to": offset[stops - 1] + LENGTH}
     )
 
 
@@ -187,22 +189,27 @@ def find_repeated_strings(docs: DataFrame, *, id: str = "doc_id", text: str = "t
     spark = docs.sparkSession
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stretches = materialize(_stretches(texts, _shared_anchors(texts, buckets)), "stretches")
-    first = materialize(stretches.groupBy("hash", "stretch").agg(F.min("id").alias("first")), "different-stretches")
-    crowded = first.groupBy("hash").count().where(F.col("count") > CROWD).select("hash")
-
-    ranges = "hash long, stretch binary, from long, to long"
+    # Two hashes stand for a stretch wherever its text isn't needed: one of its anchor, one of all its bytes.
+    stretches = _stretches(texts, _shared_anchors(texts, buckets))
+    stretches = materialize(stretches.withColumns({"digest": F.xxhash64("stretch"), "length": F.length("stretch").cast("long")}), "stretches")
+    first = materialize(stretches.groupBy("hash", "digest").agg(F.min("id").alias("first"), F.min("stretch").alias("stretch")), "different-stretches")
+    crowded = materialize(first.groupBy("hash").count().where(F.col("count") > CROWD).select("hash"), "crowded-anchors")
+    if crowded.count() <= BROADCAST_ANCHORS:
+        crowded = F.broadcast(crowded)
+
+    ranges = "hash long, digest long, from long, to long"
     sorted_ = first.join(crowded, "hash", "left_anti").groupBy(F.pmod("hash", F.lit(buckets))).applyInArrow(_earlier_windows, ranges)
     # Around crowded anchors each window is a row, and the first document of each is found by a plain minimum.
     at = F.explode(F.sequence(F.lit(0), F.length("stretch") - LENGTH)).alias("from")
     windows = first.join(crowded, "hash", "left_semi").select("*", at).withColumn("window", F.substring("stretch", F.col("from") + 1, F.lit(LENGTH)))
     least = windows.groupBy("window").agg(F.min("first").alias("least"))
-    single = windows.join(least, "window").where("least < first").select("hash", "stretch", F.col("from").cast("long"), (F.col("from") + LENGTH).cast("long").alias("to"))
+    single = windows.join(least, "window").where("least < first").select("hash", "digest", F.col("from").cast("long"), (F.col("from") + LENGTH).cast("long").alias("to"))
 
-    inner = sorted_.union(single).groupBy("hash", "stretch").agg(F.collect_list(F.struct("from", "to")).alias("inner"))
+    inner = sorted_.union(single).groupBy("hash", "digest").agg(F.collect_list(F.struct("from", "to")).alias("inner"))
     # Documents after the first with a stretch lose all of it, the first one what is older still.
-    known = stretches.join(first, ["hash", "stretch"]).join(inner, ["hash", "stretch"], "left")
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.length("stretch").cast("long").alias("to")))
+    known = stretches.drop("stretch").join(first.drop("stretch").join(inner, ["hash", "digest"], "left"), ["hash", "digest"])
+    known = known.where((F.col("id") > F.col("first")) | F.col("inner").isNotNull())
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("length").alias("to")))
     parts = known.select("id", "start", F.inline(F.when(F.col("id") > F.col("first"), whole).otherwise(F.col("inner"))))
     spans = parts.groupBy("id").agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop"))).alias("_spans"))
 
