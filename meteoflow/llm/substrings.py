@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -215,16 +216,18 @@ def find_repeated_strings(docs: DataFrame, *, id: str = "doc_id", text: str = "t
 
     @F.arrow_udf(_SPAN)
     def merge(spans: pa.Array) -> pa.Array:
-        merged = []
-        for own in spans.to_pylist():
-            joined: list[dict] = []
-            for span in sorted(own or [], key=lambda x: x["start"]):
-                if joined and span["start"] <= joined[-1]["stop"]:
-                    joined[-1]["stop"] = max(joined[-1]["stop"], span["stop"])
-                else:
-                    joined.append(span)
-            merged.append(joined)
-        return pa.array(merged, spans.type)
+        counts = pc.fill_null(pc.list_value_length(spans), 0).to_numpy()
+        flat = spans.flatten()
+        text, start, stop = np.repeat(np.arange(len(spans)), counts), flat.field("start").to_numpy(), flat.field("stop").to_numpy()
+        # Texts laid end to end, so that one running maximum serves them all.
+        room = int(stop.max(initial=0)) + 1
+        order = np.lexsort((start, text))
+        text, start, reach = text[order], start[order], np.maximum.accumulate((text * room + stop)[order])
+        opens = np.ones(len(start), dtype=bool)
+        opens[1:] = (text * room + start)[1:] > reach[:-1]
+        last = np.append(np.flatnonzero(opens)[1:], len(start)) - 1 if len(start) else np.zeros(0, np.int64)
+        merged = pa.StructArray.from_arrays([pa.array(start[opens]), pa.array(reach[last] - text[last] * room)], names=["start", "stop"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[opens], np.arange(len(spans) + 1)), pa.int32()), merged)
 
     return docs.join(spans.withColumnRenamed("id", id), id, "left").withColumn(into, merge("_spans")).drop("_spans")
 
