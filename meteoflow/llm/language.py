@@ -18,6 +18,8 @@ from meteoflow.llm.textbatch import LOWER, Words, byte_table, find_words, hash_w
 
 #: Labelled texts of each language that the model learns from, at most.
 SAMPLE = 1500
+#: Shares of a language that are cut to that number apart from each other.
+SHARES = 256
 #: Longest n-gram of an unseen word, in bytes.
 LONGEST = 5
 UNDETERMINED = "und"
@@ -71,47 +73,54 @@ def _gram_codes(data: np.ndarray, words: Words, size: int, at: np.ndarray, owner
     return codes
 
 
-def _frequencies(hashes: np.ndarray, language: np.ndarray, count: int, least: int) -> LogFrequencies:
-    """Smoothed log frequencies of all hashes that occur at least `least` times."""
-    keys, column = np.unique(hashes, return_inverse=True)
-    seen = np.stack([np.bincount(column[language == i], minlength=len(keys)) for i in range(count)], axis=1)
-    kept = seen.sum(axis=1) >= least
-    rest = seen[~kept].sum(axis=0)
-    logs = np.log((np.vstack((seen[kept], np.zeros(count))) + 0.1) / (seen.sum(axis=0) + 1.0))
-    # Unseen ones together are as likely as all those seen too seldom to be kept.
-    logs[-1] = np.log((rest + 1.0) / (seen.sum(axis=0) + 2.0))
-    return LogFrequencies(keys[kept], logs.astype(np.float32))
+class _Counts:
+    """How often each hash occurs in each language, added up slice by slice."""
+
+    def __init__(self, languages: int) -> None:
+        self.keys = np.zeros(0, np.uint64)
+        self.seen = np.zeros((0, languages), np.int64)
+
+    def add(self, hashes: np.ndarray, language: np.ndarray) -> None:
+        languages = self.seen.shape[1]
+        fresh, row = np.unique(hashes, return_inverse=True)
+        counts = np.bincount(row * languages + language, minlength=len(fresh) * languages).reshape(-1, languages)
+        keys = np.union1d(self.keys, fresh)
+        seen = np.zeros((len(keys), languages), np.int64)
+        seen[np.searchsorted(keys, self.keys)] = self.seen
+        seen[np.searchsorted(keys, fresh)] += counts
+        self.keys, self.seen = keys, seen
+
+    def frequencies(self, least: int) -> LogFrequencies:
+        """Smoothed log frequencies of all hashes that occur at least `least` times."""
+        kept = self.seen.sum(axis=1) >= least
+        total, rest = self.seen.sum(axis=0), self.seen[~kept].sum(axis=0)
+        logs = np.log((np.vstack((self.seen[kept], np.zeros(len(total)))) + 0.1) / (total + 1.0))
+        # Unseen ones together are as likely as all those seen too seldom to be kept.
+        logs[-1] = np.log((rest + 1.0) / (total + 2.0))
+        return LogFrequencies(self.keys[kept], logs.astype(np.float32))
 
 
 def train_language_model(texts: list[str], labels: list[str]) -> LanguageModel:
     """Learn from whole texts and their languages. Without any text nothing can be told."""
     languages = sorted(set(labels))
-    empty = LogFrequencies(np.zeros(0, np.uint64), np.zeros((1, max(1, len(languages))), np.float32))
-    hashes, grams, of_word = [], [[] for _ in range(LONGEST)], []
-    of_gram = []
+    known = _Counts(max(1, len(languages)))
+    grams = [_Counts(max(1, len(languages))) for _ in range(LONGEST)]
     for part in text_slices(pa.array(texts, pa.string())):
         data = _lower(part.data)
         words = find_words(data, part.bounds, _LETTERS)
+        if not len(words.starts):
+            continue
         own = np.array([languages.index(x) for x in labels[part.first : part.first + part.size]])
         language = np.repeat(own, np.diff(words.bounds))
-        numbers = hash_words(data, words)
-        hashes.append(numbers)
-        of_word.append(language)
+        hashes = hash_words(data, words)
+        known.add(hashes, language)
         # Each different word counts once for its n-grams, as unseen words are mostly rare ones.
-        _, first = np.unique(numbers, return_index=True)
+        _, first = np.unique(hashes, return_index=True)
         rare = Words(words.starts[first], words.stops[first], words.bounds)
         at, owner = _ends(rare)
-        of_gram.append(language[first][owner])
-        for size in range(LONGEST):
-            grams[size].append(_gram_codes(data, rare, size + 1, at, owner))
-    if not hashes or not sum(map(len, hashes)):
-        return LanguageModel(languages, empty, [empty] * LONGEST)
-    language, of_gram = np.concatenate(of_word), np.concatenate(of_gram)
-    return LanguageModel(
-        languages,
-        _frequencies(np.concatenate(hashes), language, len(languages), 2),
-        [_frequencies(np.concatenate(codes), of_gram, len(languages), 3) for codes in grams],
-    )
+        for size, counts in enumerate(grams, 1):
+            counts.add(_gram_codes(data, rare, size, at, owner), language[first][owner])
+    return LanguageModel(languages, known.frequencies(2), [counts.frequencies(3) for counts in grams])
 
 
 def _unseen_words(data: np.ndarray, words: Words, grams: list[LogFrequencies]) -> np.ndarray:
@@ -156,9 +165,13 @@ def _has_ascii_letter(part) -> np.ndarray:
 
 def labelled_texts(docs: DataFrame, *, id: str, text: str, language: str, most: int = SAMPLE) -> tuple[list[str], list[str]]:
     """Up to `most` whole texts of each language, chosen by a hash of their ids."""
-    order = Window.partitionBy(language).orderBy(F.xxhash64(id), id)
     labelled = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull() & F.col(id).isNotNull())
-    chosen = labelled.select(id, language).withColumn("_row", F.row_number().over(order)).where(F.col("_row") <= most).select(id).distinct()
+    chosen = labelled.select(id, language, F.xxhash64(id).alias("_hash"))
+    # The first ones of each share of a language, then those of all shares: no task reads a whole language.
+    for share in ([F.pmod(F.col("_hash"), F.lit(SHARES))], []):
+        order = Window.partitionBy(language, *share).orderBy("_hash", id)
+        chosen = chosen.withColumn("_row", F.row_number().over(order)).where(F.col("_row") <= most)
+    chosen = chosen.select(id).distinct()
     rows = labelled.select(id, text, language).join(F.broadcast(chosen), id).collect()
     rows.sort(key=lambda row: (row[id], row[language], row[text]))
     return [row[text] for row in rows], [row[language] for row in rows]
