@@ -249,7 +249,8 @@ def _target(spark, folder):
 
 
 def require_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.require_columns(_raw(spark, folder))
+    # The files' own columns, as the declared schema has them all.
+    return Q.require_columns(spark.read.parquet(table_path(folder, "raw_observations")))
 
 
 def require_nonempty(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,12 @@ def resolve_fetch_attempts(attempts: DataFrame) -> DataFrame:
     attempts logged. last_status is the deciding attempt's status; error is the
     last attempt's transport error with any API key masked.
     """
-    log = distinct_attempts(attempts).withColumn("_ok", valid_response(F.col("http_status"), F.col("body")))
+    # Bodies are judged where they are read; only the verdict is shuffled.
+    judged = attempts.select(
+        *REQUEST_KEY, "attempt", "attempt_id", "requested_at", "http_status", "error",
+        valid_response(F.col("http_status"), F.col("body")).alias("_ok"),
+    )
+    log = distinct_attempts(judged)
     # Attempts in the order they were sent. A place polled more than once within
     # one poll hour logs the same attempt numbers again; time order then decides,
     # which is also the order in which a stream sees them.
@@ -74,10 +79,11 @@ def successful_documents(attempts: DataFrame) -> DataFrame:
     Columns: success_attempt_id, poll_id, location_id, requested_at, payload.
     """
     decided = resolve_fetch_attempts(attempts).where(F.col("outcome") == "success")
-    log = distinct_attempts(attempts).select(
+    bodies = attempts.where(F.col("http_status") == 200).select(
         F.col("attempt_id").alias("success_attempt_id"), "requested_at", F.col("body").alias("payload")
     )
-    return decided.select("success_attempt_id", *REQUEST_KEY).join(log, "success_attempt_id", "inner")
+    joined = decided.select("success_attempt_id", *REQUEST_KEY).join(bodies, "success_attempt_id", "inner")
+    return joined.dropDuplicates(["success_attempt_id"])
 
 
 def parse_document(payload: Column, schema: T.StructType = S.DOCUMENT) -> Column:

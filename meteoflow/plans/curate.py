@@ -1,8 +1,8 @@
 """Transform job: read the whole raw store, check it, and replace the staged
 snapshot of 22 flat curated columns.
 
-The raw store is the gap-filtered raw observations; flattening adds, merges
-and drops nothing, so repeated keys stay (the load reports them).
+Flattening adds, merges and drops nothing, so repeated keys stay (the load
+reports them).
 """
 
 from __future__ import annotations
@@ -10,7 +10,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meteoflow import schemas as S
+from meteoflow.operators import attempts as A
 from meteoflow.operators import gap as G
 from meteoflow.operators import quality as Q
 from meteoflow.operators.flatten import REQUIRED_PATHS, flatten_observations
@@ -33,19 +36,32 @@ def check_raw_store(raw: DataFrame) -> None:
         raise Q.MissingColumnsError(f"missing paths: {', '.join(missing)}")
 
 
-def run_curate(spark: SparkSession, raw_path: str, staged_path: str, fmt: str = "parquet", infer: bool = False) -> int:
+def documents_as_raw(kept: DataFrame) -> DataFrame:
+    """Kept ingest documents parsed with the raw schema, province from the request."""
+    doc = A.parse_document(F.col("payload"))
+    fields = [doc.getField(f.name).alias(f.name) for f in S.DOCUMENT.fields]
+    return kept.select(*fields, F.col("province"))
+
+
+def run_curate(spark: SparkSession, raw_path: str, staged_path: str, fmt: str = "parquet") -> int:
     """Reads the raw store, checks it, logs its row count and rewrites the
     staged snapshot (unpartitioned). Returns the number of staged rows.
 
-    The store here holds landed observations, so the gap rule runs first.
+    The store holds either the documents that an ingest kept, as text, or landed
+    observations, to which the gap rule is applied first. A store whose files lack
+    a column fails with the column's name.
     """
-    raw = stores.scan_raw(spark, raw_path, fmt, infer)
-    Q.require_nonempty(raw, "raw")
-    check_raw_store(raw)
+    stored = stores.scan_raw(spark, raw_path, fmt, infer=True)
+    Q.require_nonempty(stored, "raw")
+    if "payload" in stored.columns:
+        rows = flatten_observations(documents_as_raw(stored))
+    else:
+        check_raw_store(stored)
+        rows = curate_observations(stores.scan_raw(spark, raw_path, fmt))
     # The old snapshot stays in place until the new one is complete and not empty.
-    staged = materialize(curate_observations(raw), "staged")
+    staged = materialize(rows, "staged")
     Q.require_nonempty(staged, "staged")
     stores.write_staged(staged, staged_path)
-    rows = staged.count()
-    log.info("raw rows: %s, staged rows: %s", raw.count(), rows)
-    return rows
+    count = staged.count()
+    log.info("raw rows: %s, staged rows: %s", stored.count(), count)
+    return count

@@ -13,13 +13,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.operators import attempts as A
 from meteoflow.operators import gap as G
 from meteoflow.operators.quality import EmptyInputError
 from meteoflow.sources import stores
+from meteoflow.sources.scratch import materialize
 from meteoflow.sources.tables import scan_locations
 
 log = logging.getLogger(__name__)
@@ -39,17 +40,23 @@ class IngestParts:
     failed: DataFrame  # requests without a success
 
 
+def judged_documents(locations: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The document of each successful request, with province, verdict and arrival."""
+    docs = A.enrich_province(A.successful_documents(attempts), locations)
+    return A.document_verdicts(docs).withColumn("_arrival_us", F.unix_micros("requested_at"))
+
+
 def ingest_parts(
     locations: DataFrame,
     attempts: DataFrame,
     store: DataFrame | None = None,
     gap: int = G.DEFAULT_GAP_SECONDS,
+    documents: DataFrame | None = None,
 ) -> IngestParts:
-    """Builds the ingest as lazy DataFrames; `store` continues from stored rows."""
+    """Builds the ingest as lazy DataFrames; `store` continues from stored rows, and
+    `documents` are the judged documents where a run has them written already."""
     resolved = A.resolve_fetch_attempts(attempts)
-    docs = A.successful_documents(attempts)
-    docs = A.enrich_province(docs, locations)
-    docs = A.document_verdicts(docs).withColumn("_arrival_us", F.unix_micros("requested_at"))
+    docs = judged_documents(locations, attempts) if documents is None else documents
     accepted = docs.where(F.col("reject_reason").isNull())
     start = None
     if store is not None:
@@ -103,25 +110,30 @@ def run_ingest(
     """Runs one ingest: reads the location list with its explicit schema, fails
     when no request succeeded, quarantines rejected documents with a reason,
     appends kept documents to the raw store (continuing from what it holds) and
-    returns the counts. API keys never reach the logs or the error column.
+    returns the counts. A document that is in quarantine already isn't added again.
+    API keys never reach the logs or the error column.
     """
     locations = scan_locations(spark, locations_path)
     store = stores.scan_raw_documents(spark, raw_store_path) if stores.path_exists(spark, raw_store_path) else None
-    parts = ingest_parts(locations, attempts, store, gap)
-    if parts.documents.isEmpty():
+    documents = materialize(judged_documents(locations, attempts), "documents")
+    parts = ingest_parts(locations, attempts, store, gap, documents)
+    if documents.isEmpty():
         raise EmptyInputError("stage 'fetch' has no successful request")
-    rejected_obs = Observation("rejected")
-    parts.rejected.observe(rejected_obs, F.count("*").alias("n")).write.mode("append").parquet(quarantine_path)
-    inserted_obs = Observation("inserted")
-    parts.kept.observe(inserted_obs, F.count("*").alias("n")).write.mode("append").parquet(raw_store_path)
-    fetched = parts.documents.count()
-    failed = parts.failed.count()
+    rejected = parts.rejected
+    if stores.path_exists(spark, quarantine_path):
+        rejected = rejected.join(spark.read.schema(rejected.schema).parquet(quarantine_path).select("attempt_id"), "attempt_id", "left_anti")
+    rejected.write.mode("append").parquet(quarantine_path)
+    # Written once before the append, as the store that it continues from is the one it goes to.
+    kept = materialize(parts.kept, "kept")
+    stores.append_raw(kept, raw_store_path)
+    n = documents.agg(F.count("*").alias("fetched"), F.count("reject_reason").alias("rejected")).first()
+    inserted = kept.count()
     counts = {
-        "fetched": fetched,
-        "inserted": inserted_obs.get["n"],
-        "rejected": rejected_obs.get["n"],
-        "skipped": fetched - inserted_obs.get["n"] - rejected_obs.get["n"],
-        "failed": failed,
+        "fetched": n.fetched,
+        "inserted": inserted,
+        "rejected": n.rejected,
+        "skipped": n.fetched - inserted - n.rejected,
+        "failed": parts.failed.count(),
     }
     log.info("ingest counts: %s", counts)
     return counts

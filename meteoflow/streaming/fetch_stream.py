@@ -1,11 +1,10 @@
 """Settling fetch requests as attempt records land.
 
-A request's state holds which attempts were seen and the latest one's status
-and error. It is settled and emitted once as soon as a valid response arrives
-or its fifth attempt does; afterwards its state only marks it settled, so later
-records of the same request change nothing. Every state expires once the
-event-time watermark passes its latest record by `expire_after`; requests
-that never settle emit nothing.
+A request's state holds which attempts were seen. It is settled and emitted once as
+soon as a valid response arrives or its fifth attempt does; afterwards its state
+only marks it settled, so later records and copies of the same request change
+nothing. A record counts however late it lands: no state expires, and the state
+grows by two small numbers a request. Requests that never settle emit nothing.
 """
 
 from __future__ import annotations
@@ -30,79 +29,46 @@ OUTCOME_SCHEMA = T.StructType(
         T.StructField("error", T.StringType()),
     ]
 )
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("seen_mask", T.IntegerType()),
-        T.StructField("last_attempt", T.IntegerType()),
-        T.StructField("last_status", T.IntegerType()),
-        T.StructField("last_error", T.StringType()),
-        T.StructField("latest_ms", T.LongType()),
-        T.StructField("settled", T.BooleanType()),
-    ]
-)
+STATE_SCHEMA = T.StructType([T.StructField("seen_mask", T.IntegerType()), T.StructField("settled", T.BooleanType())])
 
 
-def _settle(expire_ms: int):
-    def settle(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            mask, last_attempt, last_status, last_error, latest, settled = state.get
-        else:
-            mask, last_attempt, last_status, last_error, latest, settled = 0, 0, None, None, 0, False
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["requested_ms", "attempt", "attempt_id"])
-        if settled:
-            # Already emitted: later records of the request change nothing.
-            latest = max(latest, int(pdf["requested_ms"].max()))
-            state.update((mask, last_attempt, last_status, last_error, latest, True))
-            state.setTimeoutTimestamp(latest + expire_ms)
-            return
-        out = None
-        for row in pdf.itertuples(index=False):
-            attempt = int(row.attempt)
-            mask |= 1 << attempt
-            latest = max(latest, int(row.requested_ms))
-            last_attempt = attempt
-            last_status = None if pd.isna(row.http_status) else int(row.http_status)
-            last_error = None if row.error is None or pd.isna(row.error) else row.error
-            if row.ok:
-                out = (key[0], key[1], "success", attempt, int(row.attempt_id), 200, None)
-                break
-            if attempt == MAX_ATTEMPTS:
-                out = (key[0], key[1], "failed", bin(mask).count("1"), None, last_status, last_error)
-                break
-        state.update((mask, last_attempt, last_status, last_error, latest, out is not None))
-        state.setTimeoutTimestamp(latest + expire_ms)
-        if out is not None:
-            yield pd.DataFrame([out], columns=OUTCOME_SCHEMA.fieldNames()).astype(
-                {"attempts": "int32", "success_attempt_id": "Int64", "last_status": "Int32"}
-            )
-
-    return settle
+def _settle(key, batches, state):
+    """Emits the request's outcome once; a copy of an attempt sets the same bit again."""
+    mask, settled = state.get if state.exists else (0, False)
+    if settled:
+        return
+    outcome = None
+    attempts = pd.concat(list(batches), ignore_index=True).sort_values(["requested_at", "attempt", "attempt_id"])
+    for row in attempts.itertuples(index=False):
+        attempt = int(row.attempt)
+        mask |= 1 << attempt
+        if row.ok:
+            outcome = (*key, "success", attempt, int(row.attempt_id), 200, None)
+            break
+        if attempt == MAX_ATTEMPTS:
+            status = None if pd.isna(row.http_status) else int(row.http_status)
+            error = None if pd.isna(row.error) else row.error
+            outcome = (*key, "failed", mask.bit_count(), None, status, error)
+            break
+    state.update((mask, outcome is not None))
+    if outcome is not None:
+        yield pd.DataFrame([outcome], columns=OUTCOME_SCHEMA.fieldNames()).astype(
+            {"attempts": "int32", "success_attempt_id": "Int64", "last_status": "Int32"}
+        )
 
 
-def fetch_outcome_stream(attempts: DataFrame, dedupe_delay: str = "1 hour", expire_after_s: int = 86400) -> DataFrame:
+def fetch_outcome_stream(attempts: DataFrame) -> DataFrame:
     """A streaming DataFrame of settled requests (append mode).
 
-    Repeated log records (same attempt_id) are dropped within the watermark;
-    transport errors are redacted before they enter state.
+    Bodies are judged and transport errors redacted before anything is shuffled.
     """
-    events = (
-        attempts.withWatermark("requested_at", dedupe_delay)
-        .dropDuplicates(["attempt_id", "requested_at"])
-        .where(F.col("attempt").between(1, MAX_ATTEMPTS))
-        .select(
-            *REQUEST_KEY,
-            "attempt",
-            "attempt_id",
-            "requested_at",
-            (F.unix_millis("requested_at")).alias("requested_ms"),
-            "http_status",
-            valid_response(F.col("http_status"), F.col("body")).alias("ok"),
-            redact_api_key(F.col("error")).alias("error"),
-        )
-    )
-    return events.groupBy(*REQUEST_KEY).applyInPandasWithState(
-        _settle(expire_after_s * 1000), OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    events = attempts.where(F.col("attempt").between(1, MAX_ATTEMPTS)).select(
+        *REQUEST_KEY,
+        "attempt",
+        "attempt_id",
+        "requested_at",
+        "http_status",
+        valid_response(F.col("http_status"), F.col("body")).alias("ok"),
+        redact_api_key(F.col("error")).alias("error"),
     )
+    return events.groupBy(*REQUEST_KEY).applyInPandasWithState(_settle, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

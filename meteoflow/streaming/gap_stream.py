@@ -8,9 +8,11 @@ repeated across restarts. The state has no watermark and no expiry, because
 lateness is judged per name and never times out.
 
 Layout under `state_path`:
-  marks/batch=<id>/   per-name marks after batch <id> (name, hw), plus the
-                      greatest arrival number seen, as one row with name NULL
-                      and is_seq_mark true.
+  batch=<id>/            per-name marks after batch <id> (name, hw), plus the
+                         greatest arrival number seen, as one row with name NULL
+                         and is_seq_mark true.
+  arrivals/batch=<id>/   the arrival numbers of batch <id>, to tell copies from
+                         rows that land out of order.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ MARK_SCHEMA = T.StructType(
     ]
 )
 
+ARRIVAL_SCHEMA = T.StructType([T.StructField("seq", T.LongType())])
+
 
 def _list_batches(spark: SparkSession, path: str) -> list[int]:
     if not path_exists(spark, path):
@@ -63,7 +67,13 @@ class GapState:
             return self.spark.createDataFrame([], MARK_SCHEMA)
         return self.spark.read.schema(MARK_SCHEMA).parquet(f"{self.path}/batch={earlier[-1]}")
 
-    def write(self, batch_id: int, marks: DataFrame) -> None:
+    def arrivals_before(self, batch_id: int) -> DataFrame:
+        """The arrival numbers of all batches before `batch_id`."""
+        return read_batches(self.spark, f"{self.path}/arrivals", ARRIVAL_SCHEMA, before=batch_id)
+
+    def write(self, batch_id: int, marks: DataFrame, arrivals: DataFrame) -> None:
+        """Arrivals first: a batch counts as done once its marks are written."""
+        arrivals.select("seq").distinct().write.mode("overwrite").parquet(f"{self.path}/arrivals/batch={batch_id}")
         marks.select(*[f.name for f in MARK_SCHEMA.fields if f.name != "batch"]).write.mode("overwrite").parquet(
             f"{self.path}/batch={batch_id}"
         )
@@ -89,10 +99,18 @@ def seen_arrival(marks: DataFrame) -> int | None:
     return None if row is None else row[0]
 
 
-def fresh_rows(batch: DataFrame, seen: int | None) -> DataFrame:
-    """Drops rows at or below the greatest arrival already processed: copies of
-    rows that came in an earlier file."""
-    return batch if seen is None else batch.where(F.col("seq") > F.lit(seen))
+def fresh_rows(batch: DataFrame, seen: int | None, arrivals: DataFrame) -> DataFrame:
+    """The batch without copies of rows that came in an earlier one.
+
+    Only rows at or below the greatest arrival seen can be copies. They are looked
+    up among the `arrivals` of their range, so a file that lands out of order is
+    processed like any other.
+    """
+    lowest = None if seen is None else batch.agg(F.min("seq")).first()[0]
+    if lowest is None or lowest > seen:
+        return batch
+    known = arrivals.where(F.col("seq").between(lowest, seen))
+    return batch.join(known, "seq", "left_anti").select(*batch.columns)
 
 
 def kept_in_batch(batch: DataFrame, marks: DataFrame, gap: int = G.DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -107,10 +125,6 @@ def labels_in_batch(batch: DataFrame, marks: DataFrame, gap: int = G.DEFAULT_GAP
     return O.late_data_outcomes(batch, gap, start=start)
 
 
-def _batch_dirs_before(spark: SparkSession, path: str, batch_id: int) -> list[str]:
-    return [f"{path}/batch={b}" for b in _list_batches(spark, path) if b < batch_id]
-
-
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Union of committed per-batch outputs (all, or those before a batch id)."""
     ids = _list_batches(spark, path)
@@ -141,7 +155,7 @@ def gap_stream_batch(
         spark = batch_df.sparkSession
         state = GapState(spark, state_path)
         old = state.marks_before(batch_id)
-        batch = fresh_rows(batch_df, seen_arrival(old)).persist()
+        batch = fresh_rows(batch_df, seen_arrival(old), state.arrivals_before(batch_id)).persist()
         try:
             if kind == "labels":
                 labels = labels_in_batch(batch, old, gap).persist()
@@ -155,7 +169,7 @@ def gap_stream_batch(
                     upsert_latest(spark, kept, out_path, batch_id)
                 if on_kept is not None:
                     on_kept(kept, batch_id)
-            state.write(batch_id, _new_marks(old, kept, batch))
+            state.write(batch_id, _new_marks(old, kept, batch), batch)
             kept.unpersist()
         finally:
             batch.unpersist()

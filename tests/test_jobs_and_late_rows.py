@@ -8,9 +8,13 @@ from meteoflow.functions.conversions import start_of_hour
 from meteoflow.operators.approx import approx_top_descriptions
 from meteoflow.operators.attempts import is_json_object, parse_document
 from meteoflow.operators.identity import place_identity_groups
-from meteoflow.operators.quality import EmptyInputError
+from meteoflow.operators.quality import EmptyInputError, MissingColumnsError
 from meteoflow.plans.curate import run_curate
 from meteoflow.plans.load import run_load
+from meteoflow.plans.refresh import refresh_curated, run_refresh
+from meteoflow.sources.tables import read_table, scan_locations
+from meteoflow.streaming.fetch_stream import fetch_outcome_stream
+from meteoflow.streaming.gap_stream import start_gap_stream
 from meteoflow.streaming.hourly_stream import snapshot, start_hourly_stream
 
 
@@ -54,14 +58,57 @@ def test_rows_that_land_days_late_are_counted(spark, scratch):
     assert [r.obs for r in snapshot(spark, f"{scratch}/out").collect()] == [3]
 
 
-def test_an_unreadable_store_leaves_the_snapshot(spark, scratch):
+def test_an_unusable_store_leaves_the_snapshot(spark, scratch):
     spark.range(3).write.parquet(f"{scratch}/staged")
-    spark.createDataFrame([(None, None)], "dt long, name string").write.parquet(f"{scratch}/raw")
+    spark.createDataFrame([(None, None)], "dt long, name string").write.parquet(f"{scratch}/narrow")
+    with pytest.raises(MissingColumnsError, match="clouds"):
+        run_curate(spark, f"{scratch}/narrow", f"{scratch}/staged")
+    spark.createDataFrame([(None,) * len(S.RAW)], S.RAW).write.parquet(f"{scratch}/blank")
     with pytest.raises(EmptyInputError):
-        run_curate(spark, f"{scratch}/raw", f"{scratch}/staged")
+        run_curate(spark, f"{scratch}/blank", f"{scratch}/staged")
     assert spark.read.parquet(f"{scratch}/staged").count() == 3
 
 
+def test_refresh_runs_from_the_fetch_log_to_the_target(spark, scratch, data_root):
+    folder = f"{data_root}/sf0.001"
+    attempts = read_table(spark, folder, "poll_attempts")
+    run = lambda: run_refresh(spark, f"{folder}/locations.parquet", attempts, f"{scratch}/store", f"{scratch}/target")
+    tables = {"raw": "inserted", "quarantine": "rejected", "staged": "staged"}
+    rows = lambda: {name: spark.read.parquet(f"{scratch}/store/{name}").count() for name in [*tables, "rejects"]}
+    first = run()
+    after = rows()
+    assert {name: first[count] for name, count in tables.items()} == {name: after[name] for name in tables}
+    assert first["fetched"] == first["inserted"] + first["skipped"] + first["rejected"]
+    target = spark.read.parquet(f"{scratch}/target")
+    expected = refresh_curated(scan_locations(spark, f"{folder}/locations.parquet"), attempts, target.limit(0))
+    assert target.count() == first["appended"] > 0 and target.exceptAll(expected).isEmpty()
+    second = run()
+    assert second["inserted"] == second["appended"] == 0 and rows() == after
+
+
+def test_attempts_that_land_days_late_settle_their_request(spark, scratch):
+    log = [(1, 1, "2025-06-01 10:00:00", 500), (2, 1, "2025-06-09 10:00:00", 200), (1, 2, "2025-06-01 10:00:05", 200), (1, 3, "2025-06-01 10:00:10", 200)]
+    for i, (poll, attempt, at, status) in enumerate(log):
+        row = spark.createDataFrame([(i, poll, 7, attempt, status, "{}")], "attempt_id long, poll_id long, location_id long, attempt int, http_status int, body string")
+        row = row.select("*", F.lit(at).cast("timestamp").alias("requested_at"), F.lit(None).cast("string").alias("error"))
+        row.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = fetch_outcome_stream(spark.readStream.schema(row.schema).parquet(f"{scratch}/in"))
+        stream.writeStream.option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start(f"{scratch}/out").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out").select("poll_id", "outcome", "attempts", "success_attempt_id").collect()
+    assert sorted(map(tuple, got)) == [(1, "success", 2, 2), (2, "success", 1, 1)]
+
+
+def test_files_out_of_order_lose_no_row(spark, scratch):
+    files = [[(5, "a", 10_000)], [(1, "b", 10_000), (5, "a", 10_000)], [(1, "b", 10_000), (2, "b", 20_000), (2, "b", 20_000)]]
+    for rows in files:
+        frame = spark.createDataFrame(rows, "seq long, name string, dt long")
+        frame.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        source = spark.readStream.schema(frame.schema).parquet(f"{scratch}/in")
+        start_gap_stream(source, "labels", f"{scratch}/marks", f"{scratch}/out", f"{scratch}/state").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out").select("seq", "name", "outcome").collect()
+    assert sorted(map(tuple, got)) == [(1, "b", "kept"), (2, "b", "kept"), (5, "a", "kept")]
+
+
 def test_a_second_load_adds_no_rejects(spark, scratch, data_root):
     raw = spark.read.schema(S.RAW).parquet(f"{data_root}/sf0.001/raw_observations.parquet")
     raw.union(raw.limit(40).withColumn("id", F.lit(5_000_000_000))).write.parquet(f"{scratch}/raw")
