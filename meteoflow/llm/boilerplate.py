@@ -14,7 +14,7 @@ BROADCAST_LINES = 1_000_000
 
 def _key(line: Column) -> Column:
     """A hash of the line without white space around it; NULL for a blank line."""
-    line = F.trim(F.regexp_replace(line, r"\s+$|^\s+", ""))
+    line = F.btrim(line, F.lit(" \t\r\f\v"))
     return F.when(line != "", F.xxhash64(line))
 
 

@@ -91,8 +91,9 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of each page, a line for each block, without its host's frequent lines."""
-    hidden = r"(?is)<!--.*?-->|<(script|style|title)\b.*?</\1\s*>"
-    blocks = F.regexp_replace(F.regexp_replace("html", hidden, "\n"), r"(?s)(\s*<[^>]*>\s*)+", "\n")
+    hidden = r"(?is)<(?:!--.*?-->|(script|style|title)\b.*?</\1\s*>)"
+    # Possessive, as tags need no second try: the time is linear, however many follow each other.
+    blocks = F.regexp_replace(F.regexp_replace("html", hidden, "\n"), r"(?:\s*+<[^>]*+>)++\s*+", "\n")
     pages = _table(spark, folder, "pages").select("page_id", F.lower(F.parse_url("url", F.lit("HOST"))).alias("host"), blocks.alias("text"))
     return drop_boilerplate(pages)
 
