@@ -26,9 +26,14 @@ from meteoflow.sources.scratch import materialize
 #: 0.997 at 0.85 and 0.9999 at 0.9.
 TUPLES, TUPLE = 7, 3
 SHINGLE = 5
+#: MinHashes in a sketch, a byte of each. The first ones also make the keys.
+SKETCH = 128
 #: Estimated similarity from which sets are put into one cluster. The estimate is
-#: off by 0.06 on average, so links from 0.8 on are safe.
+#: off by 0.035 on average, so links from 0.8 on are safe, and texts that have
+#: half of their shingles in common (similarity 0.33) stay apart.
 TIED = 0.55
+#: Sets with one key that are compared by sketch with as many others in one group.
+MEMBERS = 1 << 12
 #: Shingles of a cluster that are compared with as many others in one group.
 BLOCK = 1 << 16
 
@@ -61,16 +66,17 @@ def _shingles(part) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _keys(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each non-empty set TUPLES * TUPLES keys, and a byte of each MinHash."""
+    """For each non-empty set TUPLES * TUPLES keys, and its sketch."""
     filled = np.flatnonzero(np.diff(bounds))
     tuples = np.zeros((2 * TUPLES, len(filled)), dtype=np.uint64)
-    sketch = np.zeros((len(filled), 2 * TUPLES * TUPLE), dtype=np.uint8)
-    for i, factor in enumerate(weights(2 * TUPLES * TUPLE, seed=1)):
+    sketch = np.zeros((len(filled), SKETCH), dtype=np.uint8)
+    for i, factor in enumerate(weights(SKETCH, seed=1)):
         values = shingles * factor
         values ^= values >> np.uint64(32)
         least = np.minimum.reduceat(values * factor, bounds[filled]) if len(filled) else tuples[0]
         sketch[:, i] = mix(least).astype(np.uint8)
-        tuples[i // TUPLE] = mix(tuples[i // TUPLE] * np.uint64(31) + least)
+        if i < 2 * TUPLES * TUPLE:
+            tuples[i // TUPLE] = mix(tuples[i // TUPLE] * np.uint64(31) + least)
     first, second = tuples[:TUPLES].T, tuples[TUPLES:].T
     pairs = first[:, :, None] * np.uint64(3) + second[:, None, :]
     return mix(pairs.reshape(len(filled), TUPLES * TUPLES) + np.arange(TUPLES * TUPLES, dtype=np.uint64)), sketch
@@ -110,28 +116,59 @@ def _signatures(docs: DataFrame) -> DataFrame:
 @F.arrow_udf(DoubleType())
 def _estimate(first: pa.Array, second: pa.Array) -> pa.Array:
     """The share of equal MinHashes in two sketches."""
-    width = 2 * TUPLES * TUPLE
-    sides = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, width) for x in (first, second)]
+    sides = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, SKETCH) for x in (first, second)]
     return pa.array((sides[0] == sides[1]).mean(axis=1))
 
 
+def _alike(group: pa.Table) -> pa.Table:
+    """Links (id, other) that join all sets of a group whose sketches are alike, but no more than needed."""
+    ids = group.column("id").combine_chunks()
+    sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH).T.copy()
+    rest, left = sketches, np.arange(len(ids))
+    reached, links = [], []
+    while len(left):
+        if not reached:
+            reached.append(left[0])
+            rest, left = rest[:, 1:], left[1:]
+        one = reached.pop()
+        near = (rest == sketches[:, one, None]).sum(axis=0, dtype=np.uint8) >= TIED * SKETCH
+        if near.any():
+            links += [(one, other) for other in left[near]]
+            reached += left[near].tolist()
+            rest, left = rest[:, ~near], left[~near]
+    links = np.array(links, dtype=np.int64).reshape(-1, 2)
+    return pa.table({"id": ids.take(pa.array(links[:, 0])), "other": ids.take(pa.array(links[:, 1]))})
+
+
 def _clusters(texts: DataFrame) -> DataFrame:
     """id and cluster of all different sets that may have a near copy.
 
-    Each set is tied to the first one that shares a key with it, unless their
-    MinHashes show them to be far apart. That takes one row per set and key, also
-    where a third of all sets share a key.
+    Sets that share a key are tied if their sketches are alike. Each is first
+    judged against the first set with the key, which takes one row per set and key
+    and settles keys whose sets are all alike, also where a third of all sets
+    share one. Where some set is far from the first one, all sets with the key are
+    judged against each other, in pairs of blocks of about MEMBERS sets.
     """
+    kind = texts.schema["id"].dataType.simpleString()
     keyed = texts.select(F.explode("keys").alias("key"), "id")
-    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    ties = keyed.join(shared.select("key", "first"), "key").where("id > first").select("id", "first").distinct()
+    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"))
+    # Near copies share most of their keys; one key for the same members is enough.
+    shared = shared.where("first < last").groupBy("first", "last", "n", "members").agg(F.min("key").alias("key"))
+    ties = keyed.join(shared.select("key", "first", "n"), "key").where("id > first")
+    ties = ties.groupBy("id", "first").agg(F.collect_list(F.when(F.col("n") > 2, F.struct("key", "n"))).alias("groups"))
     sketches = texts.select("id", "sketch")
-    near = (
-        ties.join(sketches, "id")
-        .join(sketches.select(F.col("id").alias("first"), F.col("sketch").alias("other")), "first")
-        .where(_estimate("sketch", "other") >= TIED)
-    )
-    return connected_components(near.select("id", "first"), "id", "first").toDF("id", "cluster")
+    judged = ties.join(sketches, "id").join(sketches.select(F.col("id").alias("first"), F.col("sketch").alias("other")), "first")
+    judged = judged.select("id", "first", F.when(_estimate("sketch", "other") < TIED, F.col("groups")).alias("unsettled"))
+    judged = materialize(judged, "ties")
+
+    unsettled = judged.select(F.explode("unsettled").alias("group")).select("group.key", F.ceil(F.col("group.n") / MEMBERS).alias("blocks")).distinct()
+    block = F.pmod(F.xxhash64("id"), "blocks")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    placed = keyed.join(unsettled, "key").select("key", "id", block.alias("block"), other)
+    pairs = placed.join(sketches, "id").select("key", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "id", "sketch")
+    alike = pairs.groupBy("key", "row", "column").applyInArrow(_alike, f"id {kind}, other {kind}")
+    near = judged.where("unsettled is null").select("id", F.col("first").alias("other")).union(alike)
+    return connected_components(near, "id", "other").toDF("id", "cluster")
 
 
 def _linked(group: pa.Table, least: int) -> list[tuple[int, int]]:

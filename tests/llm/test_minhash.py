@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from meteoflow.llm import minhash
 from meteoflow.llm.minhash import near_duplicates
 
@@ -43,5 +45,16 @@ def test_matches_all_pairs(spark, monkeypatch):
         assert (got[i].n_shingles, got[i].component_id, got[i].kept) == (size, component, component == i), texts[i]
 
 
+def test_copies_meet_in_a_large_family_of_half_alike_texts(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "MEMBERS", 50)
+    rng = random.Random(1)
+    # Sketches made up for the test: all sets share a key, a third of any two sketches is equal, and the last 20 sets are copies.
+    width = len(minhash._keys(np.arange(9, dtype=np.uint64), np.array([0, 9]))[1][0])
+    family = [bytes(7 if i % 3 == 0 else rng.randrange(256) for i in range(width)) for _ in range(200)]
+    sets = [(i, [5], sketch) for i, sketch in enumerate(family + family[-20:])]
+    found = minhash._clusters(spark.createDataFrame(sets, "id long, keys array<long>, sketch binary"))
+    assert {r.id: r.cluster for r in found.collect()} == {i + more: i for i in range(180, 200) for more in (0, 20)}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
