@@ -44,3 +44,37 @@ def test_licences_are_matched_and_inherited(spark):
     }
     assert scan_licenses(files).count() == len(rows)
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+def test_wrapped_notices_and_similar_licences(spark):
+    bsd = """Copyright (c) 2020, Someone
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    third = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    notice = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+"""
+    texts = {
+        "BSD-2-Clause": bsd + "\nTHIS SOFTWARE IS PROVIDED AS IS",
+        "BSD-3-Clause": bsd + third + "\nTHIS SOFTWARE IS PROVIDED AS IS",
+        "GPL-2.0": notice + "import os",
+        "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nEveryone is permitted to copy",
+        "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    }
+    files = spark.createDataFrame([(f"{name}/x", text) for name, text in texts.items()], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(files).collect()} == {f"{name}/x": name for name in texts}
