@@ -22,6 +22,10 @@ from meteoflow.llm.toxicity import labelled_sample as toxicity_sample
 from meteoflow.llm.toxicity import score_toxicity, train_toxicity
 
 
+#: Tags within a line of text; all others end a line.
+INLINE = "a|abbr|acronym|b|bdi|bdo|big|cite|code|data|del|dfn|em|font|i|img|ins|kbd|label|mark|q|s|samp|small|span|strike|strong|sub|sup|time|tt|u|var|wbr"
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -93,7 +97,8 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of each page, a line for each block, without its host's frequent lines."""
     hidden = r"(?is)<(?:!--.*?-->|(script|style|title)\b.*?</\1\s*>)"
     # Possessive, as tags need no second try: the time is linear, however many follow each other.
-    blocks = F.regexp_replace(F.regexp_replace("html", hidden, "\n"), r"(?:\s*+<[^>]*+>)++\s*+", "\n")
+    shown = F.regexp_replace(F.regexp_replace("html", hidden, ""), rf"(?i)</?(?:{INLINE})(?=[\s/>])[^>]*+>", "")
+    blocks = F.regexp_replace(shown, r"(?:\s*+<[^>]*+>)++\s*+", "\n")
     pages = _table(spark, folder, "pages").select("page_id", F.lower(F.parse_url("url", F.lit("HOST"))).alias("host"), blocks.alias("text"))
     return drop_boilerplate(pages)
 

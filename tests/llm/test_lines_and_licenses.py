@@ -1,6 +1,7 @@
 from meteoflow.llm import boilerplate
 from meteoflow.llm.boilerplate import drop_boilerplate
 from meteoflow.llm.licenses import scan_licenses
+from meteoflow.llm.queries import pages_without_boilerplate
 
 
 def test_frequent_lines_go_per_host(spark, monkeypatch):
@@ -78,3 +79,11 @@ modification, are permitted provided that the following conditions are met:
     }
     files = spark.createDataFrame([(f"{name}/x", text) for name, text in texts.items()], "path string, text string")
     assert {r.path: r.license for r in scan_licenses(files).collect()} == {f"{name}/x": name for name in texts}
+
+
+def test_inline_tags_do_not_end_a_line(spark, scratch):
+    html = "<title>x</title><article><p>See <a href='/y'>story {0}</a> and <B>note<!-- z --></B> {0}.</p><aside>by<br/>me {0}</aside></article>"
+    rows = [(i, "http://a.example/", html.format(i)) for i in range(20)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r.page_id: r.text.strip() for r in pages_without_boilerplate(spark, scratch).collect()}
+    assert got == {i: f"See story {i} and note {i}.\nme {i}" for i in range(20)}
