@@ -48,6 +48,7 @@ def test_licences_are_matched_and_inherited(spark):
 
 
 def test_wrapped_notices_and_similar_licences(spark):
+    # Files made up for the test around the usual wording of the licences.
     bsd = """Copyright (c) 2020, Someone
 All rights reserved.
 
