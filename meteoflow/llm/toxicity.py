@@ -120,9 +120,8 @@ def _marks(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return used, counts / (np.linalg.norm(counts, axis=1, keepdims=True) + 1e-9)
 
 
-def _tops(heights: np.ndarray, firsts: np.ndarray, most: int) -> np.ndarray:
-    """The highest stretch in each of up to `most` equal parts of every text."""
-    ends = np.append(firsts[1:], len(heights))
+def _tops(heights: np.ndarray, firsts: np.ndarray, ends: np.ndarray, most: int) -> np.ndarray:
+    """The highest stretch in each of up to `most` equal parts of every text, which has its letters before `ends`."""
     cuts = [np.unique(np.linspace(a, b, min(most, b - a) + 1).astype(int)) for a, b in zip(firsts, ends)]
     return np.array([a + int(np.argmax(heights[a:b])) for own in cuts for a, b in zip(own[:-1], own[1:])])
 
@@ -205,7 +204,8 @@ def train_toxicity(texts: list[str], toxic: list[bool], rounds: int = 5) -> Toxi
         for part in text_slices(sample):
             letters, firsts = _letters(part.data, part.bounds)
             own, heights = labels[part.first : part.first + part.size], _stretches(letters, weights)
-            tops, others = _tops(heights, firsts, 1)[own], _tops(heights, firsts, 5)
+            ends = firsts + 1 + np.diff(part.bounds)
+            tops, others = _tops(heights, firsts, ends, 1)[own], _tops(heights, firsts, ends, 5)
             others = others[~own[np.searchsorted(firsts, others, side="right") - 1]]
             if len(tops):
                 examples += [_sums(letters, tops, basis, row), _sums(*_parted(letters, tops), basis, row)]

@@ -1,13 +1,17 @@
 """The three text classifiers on small made-up texts; the insults are invented for the test."""
 
 import random
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from meteoflow.llm.language import identify_language, labelled_texts, train_language_model
 from meteoflow.llm.quality import labelled_sample as quality_sample
 from meteoflow.llm.quality import score_quality, train_quality
-from meteoflow.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
+from meteoflow.llm.textbatch import text_slices
+from meteoflow.llm.toxicity import DECAY, SPAN, STRETCH, _letters, _stretches, _tops, labelled_sample, score_toxicity, train_toxicity
 
 SYLLABLES = {"aa": ["ta", "ri", "mo", "ne", "su"], "bb": ["ösch", "kra", "ung", "ter", "eit"], "cc": ["ção", "lha", "dos", "quei", "ra"]}
 ODD = [None, "", " \n ", "123 !?", "—", "x" * 3_000_000]
@@ -59,6 +63,38 @@ def test_toxicity_of_one_class(spark, labels):
     assert (score > 0.5) == (labels == [True])
 
 
+def test_stretches_are_sums_over_gapped_grams():
+    text = "an odd ba-d word"
+    part = next(text_slices(pa.array([text])))
+    letters, firsts = _letters(part.data, part.bounds)
+    rng = np.random.default_rng(4)
+    weights = rng.standard_normal(1 << 20).astype(np.float32)
+    spaced = letters[firsts[0] :].tolist()
+
+    def plain(start):
+        total = 0.0
+        for first in range(start, start + STRETCH):
+            for rest in combinations(range(1, SPAN), 3):
+                a, b, c, d = (spaced[first + step] for step in (0, *rest))
+                total += DECAY ** (rest[-1] + 1) * weights[a << 15 | b << 10 | c << 5 | d]
+        return total
+
+    got = _stretches(letters, weights)[firsts[0] : firsts[0] + len(text) + 1]
+    assert np.allclose(got, [plain(i) for i in range(len(text) + 1)], atol=1e-3)
+
+
+def test_highest_stretch_lies_in_its_own_text():
+    part = next(text_slices(pa.array(["some words", "", "the last one"])))
+    letters, firsts = _letters(part.data, part.bounds)
+    ends = firsts + 1 + np.diff(part.bounds)
+    # Everything in the texts counts against them, so the padding between them stands higher.
+    heights = _stretches(letters, np.append(np.zeros(1), -np.ones((1 << 20) - 1)).astype(np.float32))
+    for most in (1, 5):
+        tops = _tops(heights, firsts, ends, most)
+        owner = np.searchsorted(firsts, tops, side="right") - 1
+        assert set(owner) == {0, 1, 2} and (tops < ends[owner]).all()
+
+
 def test_quality_rules(spark):
     rng = random.Random(3)
     rows = []
