@@ -6,7 +6,7 @@ one short row per document, vector or piece.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoflow.llm.boilerplate import drop_boilerplate
@@ -14,13 +14,14 @@ from meteoflow.llm.decontaminate import find_contamination
 from meteoflow.llm.embeddings import near_duplicate_vectors
 from meteoflow.llm.language import identify_language, labelled_texts, train_language_model
 from meteoflow.llm.minhash import near_duplicates
+from meteoflow.llm.mixing import count_words, mix_documents, share_targets
 from meteoflow.llm.packing import pack_documents
 from meteoflow.llm.quality import labelled_sample as quality_sample
 from meteoflow.llm.quality import score_quality, train_quality
 from meteoflow.llm.substrings import find_repeated_strings, remaining_bytes
 from meteoflow.llm.toxicity import labelled_sample as toxicity_sample
 from meteoflow.llm.toxicity import score_toxicity, train_toxicity
-
+from meteoflow.sources.scratch import materialize
 
 #: Tags within a line of text; all others end a line.
 INLINE = "a|abbr|acronym|b|bdi|bdo|big|cite|code|data|del|dfn|em|font|i|img|ins|kbd|label|mark|q|s|samp|small|span|strike|strong|sub|sup|time|tt|u|var|wbr"
@@ -103,6 +104,23 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return drop_boilerplate(pages)
 
 
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of one and a half times all words.
+
+    Sources in order weigh 5, 2, 1, 5, ... and give no more than twice what they have.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    docs = materialize(docs, "document-sizes")
+    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weight = F.when(place % 3 == 0, 5).when(place % 3 == 1, 2).otherwise(1)
+    targets = materialize(share_targets(sources.withColumn("weight", weight), size="source_size", share=1.5, limit=2), "source-targets")
+    mixed = mix_documents(docs, {"source": targets}, limit=2).withColumnRenamed("source", "_source")
+    return mixed.join(targets, F.col("_source").eqNullSafe(F.col("source"))).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one, with a checksum of the rest."""
     found = find_repeated_strings(_table(spark, folder, "documents").select("doc_id", "text"))
