@@ -19,6 +19,7 @@ from meteoflow.operators import attempts as A
 from meteoflow.operators import fetch_reports as FR
 from meteoflow.operators import gap as G
 from meteoflow.operators import identity as ID
+from meteoflow.operators import inventory as IN
 from meteoflow.operators import learn as L
 from meteoflow.operators import observations as O
 from meteoflow.operators import quality as Q
@@ -26,10 +27,13 @@ from meteoflow.operators import reports as R
 from meteoflow.operators.flatten import flatten_observations
 from meteoflow.operators.load import new_records as _new_records
 from meteoflow.plans import ingest as I
+from meteoflow.plans.compact import compact_store
 from meteoflow.plans.curate import curate_observations as _curate
 from meteoflow.plans.load import load_new_observations as _load
 from meteoflow.plans.refresh import refresh_curated
+from meteoflow.plans.restate import restate_curated
 from meteoflow.sources import stores
+from meteoflow.sources.scratch import scratch_path
 from meteoflow.sources.tables import read_table, scan_locations as _scan_locations, table_path
 
 # The split between the stored past and the newly landed batch in the
@@ -69,6 +73,11 @@ def min_gap_incremental(spark: SparkSession, folder: str, cutoff: _dt.datetime =
     return G.min_gap_incremental(raw.where(~before), store)
 
 
+def raw_store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The gap-filtered raw store, rewritten by observation date under the checkpoint folder and read back."""
+    return compact_store(G.min_gap_filter(_raw(spark, folder)), scratch_path(spark, "raw-store"))
+
+
 def late_data_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return O.late_data_outcomes(_raw(spark, folder))
 
@@ -217,6 +226,11 @@ def reject_bad_documents(spark: SparkSession, folder: str) -> DataFrame:
     return A.reject_bad_documents(_attempts(spark, folder))
 
 
+def payload_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field the provider sends, with its types and when it was seen."""
+    return IN.payload_field_inventory(_attempts(spark, folder))
+
+
 def fetch_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     return FR.fetch_failure_rates(_attempts(spark, folder), _locations(spark, folder))
 
@@ -282,6 +296,11 @@ def load_new_observations(spark: SparkSession, folder: str) -> DataFrame:
     return _load(staged(spark, folder), _target(spark, folder))
 
 
+def restate_curated_target(spark: SparkSession, folder: str) -> DataFrame:
+    """The target after a correction run, with what happened to each row."""
+    return restate_curated(staged(spark, folder), _target(spark, folder))
+
+
 def ensure_curated_table(spark: SparkSession, folder: str) -> DataFrame:
     return stores.ensure_parquet_target(spark, table_path(folder, "curated_target"))
 

@@ -19,6 +19,7 @@ from meteoflow.operators import quality as Q
 from meteoflow.operators.flatten import REQUIRED_PATHS, flatten_observations
 from meteoflow.sources import stores
 from meteoflow.sources.scratch import materialize
+from meteoflow.sources.versions import current_path
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +52,7 @@ def run_curate(spark: SparkSession, raw_path: str, staged_path: str, fmt: str =
     observations, to which the gap rule is applied first. A store whose files lack
     a column fails with the column's name.
     """
+    raw_path = current_path(spark, raw_path)
     stored = stores.scan_raw(spark, raw_path, fmt, infer=True)
     Q.require_nonempty(stored, "raw")
     if "payload" in stored.columns:

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from meteoflow.operators import attempts as A
 from meteoflow.operators import gap as G
 from meteoflow.operators.quality import EmptyInputError
+from meteoflow.plans.compact import append_documents
 from meteoflow.sources import stores
 from meteoflow.sources.scratch import materialize
 from meteoflow.sources.tables import scan_locations
+from meteoflow.sources.versions import current_path
 
 log = logging.getLogger(__name__)
 
@@ -114,7 +116,8 @@ def run_ingest(
     API keys never reach the logs or the error column.
     """
     locations = scan_locations(spark, locations_path)
-    store = stores.scan_raw_documents(spark, raw_store_path) if stores.path_exists(spark, raw_store_path) else None
+    stored = current_path(spark, raw_store_path)
+    store = stores.scan_raw_documents(spark, stored) if stores.path_exists(spark, stored) else None
     documents = materialize(judged_documents(locations, attempts), "documents")
     parts = ingest_parts(locations, attempts, store, gap, documents)
     if documents.isEmpty():
@@ -125,7 +128,7 @@ def run_ingest(
     rejected.write.mode("append").parquet(quarantine_path)
     # Written once before the append, as the store that it continues from is the one it goes to.
     kept = materialize(parts.kept, "kept")
-    stores.append_raw(kept, raw_store_path)
+    append_documents(kept, raw_store_path)
     n = documents.agg(F.count("*").alias("fetched"), F.count("reject_reason").alias("rejected")).first()
     inserted = kept.count()
     counts = {

@@ -15,6 +15,7 @@ from meteoflow import schemas as S
 from meteoflow.operators import quality as Q
 from meteoflow.operators.load import new_records, split_new_rows
 from meteoflow.sources import stores
+from meteoflow.sources.versions import current_path
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,20 @@ def load_new_observations(staged: DataFrame, target: DataFrame) -> DataFrame:
     return accepted
 
 
+def add_rejects(rejected: DataFrame, path: str) -> None:
+    """Adds the rejected rows that no earlier run has recorded at `path`, so a rerun adds none."""
+    spark = rejected.sparkSession
+    if stores.path_exists(spark, path):
+        rejected = rejected.exceptAll(spark.read.schema(rejected.schema).parquet(path))
+    rejected.write.mode("append").parquet(path)
+
+
+def keys_in_period(target_keys: DataFrame, staged: DataFrame) -> DataFrame:
+    """The target's keys between the first and the last time of the staged rows; the scan can skip all others."""
+    first, last = staged.agg(F.min("date_time").cast("string"), F.max("date_time").cast("string")).first()
+    return target_keys.where(F.col("date_time").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
+
+
 def load_batch(staged: DataFrame, target_keys: DataFrame, append, write_rejects) -> int:
     """Loads one batch against the given target keys.
 
@@ -33,7 +48,7 @@ def load_batch(staged: DataFrame, target_keys: DataFrame, append, write_rejects)
     rejects and the append do not recompute the anti-join; its count is taken
     on the write itself. Returns the number of appended rows.
     """
-    delta = new_records(staged, target_keys).persist(StorageLevel.MEMORY_AND_DISK)
+    delta = new_records(staged, keys_in_period(target_keys, staged)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if delta.isEmpty():
             log.info("no new rows; nothing written")
@@ -53,18 +68,14 @@ def run_load(spark: SparkSession, staged_path: str, target_path: str, rejects_pa
     """Creates the target if absent (existing rows stay), fails on an empty
     staged snapshot, reads only the target's key columns, writes rejected rows
     with their violations, appends the rest and reports the count."""
+    target_path = current_path(spark, target_path)
     target = stores.ensure_parquet_target(spark, target_path)
     staged = stores.scan_staged(spark, staged_path)
     Q.require_nonempty(staged, "staged")
     keys = stores.target_keys(target)
-
-    def write_rejects(rejected: DataFrame) -> None:
-        """Adds the rejects that no earlier run has recorded, so a rerun adds none."""
-        if stores.path_exists(spark, rejects_path):
-            rejected = rejected.exceptAll(spark.read.schema(rejected.schema).parquet(rejects_path))
-        rejected.write.mode("append").parquet(rejects_path)
-
-    return load_batch(staged, keys, append=lambda df: stores.append_target(df, target_path), write_rejects=write_rejects)
+    return load_batch(
+        staged, keys, append=lambda df: stores.append_target(df, target_path), write_rejects=lambda df: add_rejects(df, rejects_path)
+    )
 
 
 def run_load_jdbc(spark: SparkSession, staged: DataFrame, url: str, table: str, rejects_path: str, properties: dict | None = None) -> int:
@@ -76,7 +87,7 @@ def run_load_jdbc(spark: SparkSession, staged: DataFrame, url: str, table: str,
         staged,
         keys,
         append=lambda df: stores.append_jdbc(df, url, table, properties),
-        write_rejects=lambda df: df.write.mode("append").parquet(rejects_path),
+        write_rejects=lambda df: add_rejects(df, rejects_path),
     )
 
 

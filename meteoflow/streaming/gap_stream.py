@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from meteoflow.operators import gap as G
 from meteoflow.operators import observations as O
-from meteoflow.sources.stores import path_exists
+from meteoflow.sources.versions import numbered_folders
 
 MARK_SCHEMA = T.StructType(
     [
@@ -40,17 +40,7 @@ ARRIVAL_SCHEMA = T.StructType([T.StructField("seq", T.LongType())])
 
 
 def _list_batches(spark: SparkSession, path: str) -> list[int]:
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(hpath):
-        n = st.getPath().getName()
-        if n.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(n.split("=", 1)[1]))
-    return sorted(out)
+    return numbered_folders(spark, path, "batch")
 
 
 @dataclass
