@@ -21,11 +21,14 @@ from meteoflow.operators import gap as G
 from meteoflow.operators import identity as ID
 from meteoflow.operators import inventory as IN
 from meteoflow.operators import learn as L
+from meteoflow.operators import neighbours as NB
 from meteoflow.operators import observations as O
 from meteoflow.operators import quality as Q
 from meteoflow.operators import reports as R
+from meteoflow.operators import series as SE
 from meteoflow.operators.flatten import flatten_observations
 from meteoflow.operators.load import new_records as _new_records
+from meteoflow.plans import backfill as BF
 from meteoflow.plans import ingest as I
 from meteoflow.plans.compact import compact_store
 from meteoflow.plans.curate import curate_observations as _curate
@@ -78,6 +81,11 @@ def raw_store_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return compact_store(G.min_gap_filter(_raw(spark, folder)), scratch_path(spark, "raw-store"))
 
 
+def backfill_raw_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows that the gap rule dropped although their place has a hole there."""
+    return BF.backfill_raw_store(_raw(spark, folder))
+
+
 def late_data_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return O.late_data_outcomes(_raw(spark, folder))
 
@@ -191,6 +199,16 @@ def temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return R.temperature_anomalies(staged(spark, folder))
 
 
+def hourly_weather_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of each place at every full hour, short gaps bridged."""
+    return SE.hourly_weather_series(staged(spark, folder))
+
+
+def neighbour_temperature_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """How much warmer each place reads than its five nearest neighbours."""
+    return NB.neighbour_temperature_bias(staged(spark, folder))
+
+
 def day_length(spark: SparkSession, folder: str) -> DataFrame:
     return R.day_length(staged(spark, folder))
 
