@@ -43,7 +43,7 @@ def resolve_fetch_attempts(attempts: DataFrame) -> DataFrame:
 
     outcome 'success': attempts is the first valid attempt's number and
     success_attempt_id its log id. outcome 'failed': attempts counts the distinct
-    attempts logged. last_status is the deciding attempt's status; error is the
+    log ids. last_status is the deciding attempt's status; error is the
     last attempt's transport error with any API key masked.
     """
     # Bodies are judged where they are read; only the verdict is shuffled.
@@ -59,7 +59,7 @@ def resolve_fetch_attempts(attempts: DataFrame) -> DataFrame:
     ok_position = F.when(F.col("_ok"), position)
     agg = log.groupBy(*REQUEST_KEY).agg(
         F.min(ok_position).alias("_first"),
-        F.count_distinct("attempt").alias("_n"),
+        F.count("*").alias("_n"),
         F.max_by(F.struct("http_status", "error"), position).alias("_last"),
     ).withColumn("_first_ok", F.col("_first.attempt")).withColumn("_ok_id", F.col("_first.attempt_id"))
     success = F.col("_first_ok").isNotNull()

@@ -146,7 +146,7 @@ TEXT_LIMITS = {
 
 # DDL of the curated target for catalog (Parquet) tables.
 TARGET_DDL_COLUMNS = ", ".join(
-    f"`{f.name}` {f.dataType.simpleString().upper()}"
+    f"`{f.name}` {f'VARCHAR({TEXT_LIMITS[f.name]})' if f.name == 'wind_direction_card' else f.dataType.simpleString().upper()}"
     for f in TARGET.fields
 )
 

@@ -1,10 +1,10 @@
 """Settling fetch requests as attempt records land.
 
-A request's state holds which attempts were seen. It is settled and emitted once as
+A request's state holds the log ids of the attempts seen. It is settled and emitted once as
 soon as a valid response arrives or its fifth attempt does; afterwards its state
 only marks it settled, so later records and copies of the same request change
 nothing. A record counts however late it lands: no state expires, and the state
-grows by two small numbers a request. Requests that never settle emit nothing.
+grows by a few small numbers a request. Requests that never settle emit nothing.
 """
 
 from __future__ import annotations
@@ -29,28 +29,30 @@ OUTCOME_SCHEMA = T.StructType(
         T.StructField("error", T.StringType()),
     ]
 )
-STATE_SCHEMA = T.StructType([T.StructField("seen_mask", T.IntegerType()), T.StructField("settled", T.BooleanType())])
+STATE_SCHEMA = T.StructType([T.StructField("seen", T.ArrayType(T.LongType())), T.StructField("settled", T.BooleanType())])
 
 
 def _settle(key, batches, state):
-    """Emits the request's outcome once; a copy of an attempt sets the same bit again."""
-    mask, settled = state.get if state.exists else (0, False)
+    """Emits the request's outcome once; a copy of an attempt has an id that was seen before."""
+    seen, settled = state.get if state.exists else ((), False)
+    seen = {int(x) for x in seen}
     if settled:
         return
     outcome = None
     attempts = pd.concat(list(batches), ignore_index=True).sort_values(["requested_at", "attempt", "attempt_id"])
     for row in attempts.itertuples(index=False):
         attempt = int(row.attempt)
-        mask |= 1 << attempt
+        seen.add(int(row.attempt_id))
         if row.ok:
             outcome = (*key, "success", attempt, int(row.attempt_id), 200, None)
             break
         if attempt == MAX_ATTEMPTS:
             status = None if pd.isna(row.http_status) else int(row.http_status)
             error = None if pd.isna(row.error) else row.error
-            outcome = (*key, "failed", mask.bit_count(), None, status, error)
+            outcome = (*key, "failed", len(seen), None, status, error)
             break
-    state.update((mask, outcome is not None))
+    # A settled request needs no memory of how it came to be.
+    state.update(([] if outcome else sorted(seen), outcome is not None))
     if outcome is not None:
         yield pd.DataFrame([outcome], columns=OUTCOME_SCHEMA.fieldNames()).astype(
             {"attempts": "int32", "success_attempt_id": "Int64", "last_status": "Int32"}

@@ -3,8 +3,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from meteoflow import schemas as S
 from meteoflow.operators import attempts as A
+from meteoflow.plans.poll import run_poll
 from meteoflow.sources.fetch import backoff_seconds, fetch_observations
+from meteoflow.sources.stores import ensure_catalog_target
 from meteoflow.sources.tables import read_table
 
 # Made-up key and documents for a scripted provider.
@@ -63,6 +66,38 @@ def test_fetch_retries_and_failures(spark):
     assert resolved[4].outcome == "failed"
 
 
+def test_a_poll_is_fetched_once(spark, scratch):
+    rows = [(i, "P", "A", -1.0 - i, -1.0) for i in range(6)]
+    spark.createDataFrame(rows, "location_id bigint, province string, city string, lat double, lon double").write.parquet(f"{scratch}/locations.parquet")
+    calls = f"{scratch}/calls"
+
+    def transport(url, params, timeout):
+        with open(calls, "a") as out:
+            out.write(f"{params['lat']}\n")
+        return 200, DOC.replace("Sample Town", f"Town {params['lat']}"), None
+
+    run = lambda: run_poll(spark, f"{scratch}/locations.parquet", f"{scratch}/log", f"{scratch}/store", f"{scratch}/target", 7, KEY, transport=transport)
+    assert run()["inserted"] == 6
+    assert run()["inserted"] == 0
+    with open(calls) as asked:
+        assert sorted(asked.read().split()) == sorted(str(r[3]) for r in rows)
+
+
+def test_attempts_with_one_number_all_count(spark):
+    # Made-up log: a place polled twice within the hour, which numbers its attempts from 1 again.
+    log = spark.createDataFrame([(i, 7, 1, number, 500) for i, number in enumerate([1, 2, 1, 2, 2])], "attempt_id long, poll_id long, location_id long, attempt int, http_status int")
+    log = log.withColumns({"requested_at": F.timestamp_seconds("attempt_id"), "error": F.lit(None).cast("string"), "body": F.lit("")})
+    assert A.resolve_fetch_attempts(log.union(log)).first().attempts == 5
+
+
+def test_catalog_target_limits_the_compass_label(spark, scratch):
+    table = ensure_catalog_target(spark, "curated_test", "target", f"{scratch}/target")
+    assert table.schema.fieldNames() == S.CURATED_NAMES
+    created = spark.sql("SHOW CREATE TABLE curated_test.target").first()[0]
+    spark.sql("DROP DATABASE curated_test CASCADE")
+    assert "wind_direction_card VARCHAR(7)" in created
+
+
 def _resolve_model(rows):
     """Plain model of request resolution over distinct log records."""
     by_req = {}
@@ -85,7 +120,7 @@ def _resolve_model(rows):
             out[k] = ("success", ok.attempt, ok.attempt_id, 200)
         else:
             last = atts[-1]
-            out[k] = ("failed", len({a.attempt for a in atts}), None, last.http_status)
+            out[k] = ("failed", len(atts), None, last.http_status)
     return out
 
 
