@@ -8,6 +8,7 @@ phrase that a third of all texts hold costs no more than its occurrences.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,17 +19,20 @@ from pyspark.sql.types import StringType
 
 from meteoflow.llm.fm_index import FMIndex
 from meteoflow.llm.textbatch import LOWER, byte_table, find_words, hash_words, text_slices
+from meteoflow.sources.scratch import materialize
 
 #: A word is a run of ASCII digits, letters and all characters beyond ASCII.
 WORD = byte_table((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 #: Texts indexed together, in bytes.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 #: Benchmark text searched for in one pass over the corpus, in bytes. A larger
-#: benchmark takes several passes, so that no task holds more than this.
+#: benchmark takes several passes, one after the other, so that neither a task nor
+#: the driver holds more than this.
 BLOCK_BYTES = 4 << 20
 
 HITS = "n_words long, n_hit long, spans array<struct<start:long,stop:long>>, items array<string>"
 _SPAN = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
+_SPANS = pa.struct([("spans", pa.list_(_SPAN)), ("items", pa.list_(pa.string()))])
 
 
 class Phrases(NamedTuple):
@@ -87,6 +91,8 @@ def _occurrences(words: np.ndarray, bounds: np.ndarray, sought: Phrases) -> tupl
 
 
 def _scan(sought: Phrases):
+    """What each text holds of the phrases, added to what earlier blocks have found in it."""
+
     @F.arrow_udf(HITS)
     def scan(texts: pa.Array, before: pa.Array) -> pa.Array:
         parts = [_scan_shard(part, before, sought) for part in text_slices(texts, SHARD_BYTES)]
@@ -95,6 +101,18 @@ def _scan(sought: Phrases):
     return scan
 
 
+def _cut(sought: Phrases):
+    """Each text without the phrases, found and cut in one step."""
+
+    @F.arrow_udf(StringType())
+    def cut(texts: pa.Array) -> pa.Array:
+        none = pa.nulls(len(texts), _SPANS)
+        parts = [_without(texts.slice(part.first, part.size), _scan_shard(part, none, sought).field("spans")) for part in text_slices(texts, SHARD_BYTES)]
+        return pa.concat_arrays(parts) if parts else texts
+
+    return cut
+
+
 def _scan_shard(part, before: pa.Array, sought: Phrases) -> pa.Array:
     data = LOWER[part.data]
     words = find_words(data, part.bounds, WORD)
@@ -130,6 +148,16 @@ def _scan_shard(part, before: pa.Array, sought: Phrases) -> pa.Array:
     )
 
 
+def _blocks(benchmark: DataFrame, item: str, text: str, width: int, block_bytes: int) -> Iterator[tuple[Phrases, bool]]:
+    """The phrases of the benchmark, a block at a time, and whether it is the last."""
+    items = benchmark.select(F.col(item).cast("string").alias("name"), F.col(text).alias("phrase")).where("phrase is not null").distinct()
+    total = items.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0
+    blocks = max(1, math.ceil(total / block_bytes))
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("name", "phrase"), F.lit(blocks)) == block).collect()
+        yield phrases([r.name for r in rows], [r.phrase for r in rows], width), block == blocks - 1
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str = "item_id", item_text: str = "text", width: int = 10, into: str = "contamination", block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -145,19 +173,27 @@ def find_contamination(
     are never found; repeated rows count once; an item whose id is NULL marks
     words but isn't listed. An empty benchmark finds nothing.
     """
-    items = benchmark.select(F.col(item).cast("string").alias("name"), F.col(item_text).alias("phrase")).where("phrase is not null").distinct()
-    total = items.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0
-    blocks = max(1, math.ceil(total / block_bytes))
-    found = F.lit(None).cast(f"struct<{HITS}>")
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("name", "phrase"), F.lit(blocks)) == block).collect()
-        found = _scan(phrases([r.name for r in rows], [r.phrase for r in rows], width))(F.col(text), found)
-    return docs.withColumn(into, found)
-
-
-@F.arrow_udf(StringType())
-def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text without the given byte ranges, which are in order and don't overlap."""
+    found = docs.withColumn(into, F.lit(None).cast(f"struct<{HITS}>"))
+    for sought, last in _blocks(benchmark, item, item_text, width, block_bytes):
+        found = found.withColumn(into, _scan(sought)(F.col(text), F.col(into)))
+        if not last:
+            found = materialize(found, "contamination")
+    return found
+
+
+def remove_contamination(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str = "item_id", item_text: str = "text", width: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of `docs` with texts that lack the benchmark phrases `find_contamination` finds; NULL stays NULL."""
+    blocks = _blocks(benchmark, item, item_text, width, block_bytes)
+    sought, only = next(blocks)
+    if only:
+        return docs.withColumn(text, _cut(sought)(F.col(text)))
+    # A phrase may reach into one of another block, so all are found before any is cut.
+    into = "_".join(["found", *docs.columns])  # longer than any other name
+    found = find_contamination(docs, benchmark, text=text, item=item, item_text=item_text, width=width, into=into, block_bytes=block_bytes)
+    return found.withColumn(text, cut_spans(F.col(text), F.col(into)["spans"])).select(*docs.columns)
+
+
+def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     kept = []
     for text, cuts in zip(texts, spans):
         if not text.is_valid or not cuts.is_valid or not len(cuts):
@@ -169,3 +205,9 @@ def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
             at = cut["stop"]
         kept.append(b"".join([*pieces, data[at:]]).decode("utf-8", "ignore"))
     return pa.array(kept, pa.string())
+
+
+@F.arrow_udf(StringType())
+def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text without the given byte ranges, which are in order and don't overlap."""
+    return _without(texts, spans)

@@ -21,32 +21,60 @@ from meteoflow.sources.scratch import materialize
 TREES = 5
 #: Vectors wanted in a leaf; larger leaves are compared in blocks of this size.
 LEAF = 500
-#: Vectors that the trees are grown from, at most, and at least in each leaf.
-SAMPLE, FEWEST = 50_000, 16
+#: Vectors that the trees are grown from, at most, and at least in a group that is split.
+SAMPLE, FEWEST = 50_000, 8
+#: Random directions that a split is chosen from.
+TRIED = 8
+#: How near to a split a vector goes to both sides, as a part of how far apart the
+#: heights of two vectors at the least cosine are on average. With this, a tree of ten levels
+#: keeps two of three such pairs together, and five trees lose one in 200.
+SPILL = 0.4
 
 
 class Tree(NamedTuple):
-    """Node n splits at `directions[n] @ vector = cuts[n]` into children 2n + 1 and 2n + 2; a leaf's cut is NaN."""
+    """Node n splits at `directions[n] @ vector = cuts[n]` into the nodes `children[n]`; a leaf's cut is NaN."""
 
     directions: np.ndarray
     cuts: np.ndarray
+    children: np.ndarray
     margin: float
 
 
-def grow_tree(vectors: np.ndarray, depth: int, margin: float, seed: int) -> Tree:
-    """A tree of `depth` levels of splits over unit vectors; groups that are too small stay whole."""
-    rng = np.random.default_rng(seed)
-    nodes = 2 ** (depth + 1) - 1
-    directions = rng.standard_normal((2**depth - 1, vectors.shape[1]))
+def _split(vectors: np.ndarray, margin: float, rng: np.random.Generator) -> tuple[np.ndarray, float, np.ndarray]:
+    """Of some random directions the one with the fewest vectors near its median, the median, and the heights over it."""
+    directions = rng.standard_normal((TRIED, vectors.shape[1]))
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    cuts, members = np.full(nodes, np.nan), {0: np.arange(len(vectors))}
-    for node in range(2**depth - 1):
-        own = members.pop(node, ())
-        if len(own) >= 2 * FEWEST:
-            height = vectors[own] @ directions[node]
-            cuts[node] = np.median(height)
-            members[2 * node + 1], members[2 * node + 2] = own[height <= cuts[node]], own[height > cuts[node]]
-    return Tree(directions, cuts, margin)
+    heights = vectors @ directions.T
+    medians = np.median(heights, axis=0)
+    heights -= medians
+    best = (np.abs(heights) <= margin).sum(axis=0).argmin()
+    return directions[best], medians[best], heights[:, best]
+
+
+def grow_tree(vectors: np.ndarray, most: float, margin: float, seed: int) -> Tree:
+    """A tree over unit vectors whose leaves hold up to `most` of them, those that spill over included.
+
+    Groups of fewer than FEWEST stay whole, and so do those that no cut makes smaller.
+    """
+    rng = np.random.default_rng(seed)
+    directions, cuts, children = [], [], []
+    open_ = [np.arange(len(vectors))]
+    while len(cuts) < len(open_):
+        own, parts = open_[len(cuts)], []
+        open_[len(cuts)] = None
+        if len(own) > most and len(own) >= FEWEST:
+            direction, cut, over = _split(vectors[own], margin, rng)
+            parts = [own[over <= margin], own[over > -margin]]
+        if parts and max(map(len, parts)) <= 0.9 * len(own):
+            directions.append(direction)
+            cuts.append(cut)
+            children.append((len(open_), len(open_) + 1))
+            open_ += parts
+        else:
+            directions.append(np.zeros(vectors.shape[1]))
+            cuts.append(np.nan)
+            children.append((0, 0))
+    return Tree(np.array(directions), np.array(cuts), np.array(children), margin)
 
 
 def leaves(tree: Tree, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +86,7 @@ def leaves(tree: Tree, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows, nodes = rows[~ended], nodes[~ended]
         over = np.einsum("ij,ij->i", vectors[rows], tree.directions[nodes]) - tree.cuts[nodes]
         left, right = over <= tree.margin, over > -tree.margin
-        rows, nodes = np.concatenate((rows[left], rows[right])), np.concatenate((2 * nodes[left] + 1, 2 * nodes[right] + 2))
+        rows, nodes = np.concatenate((rows[left], rows[right])), np.concatenate((tree.children[nodes[left], 0], tree.children[nodes[right], 1]))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (rows, nodes)
 
 
@@ -126,10 +154,8 @@ def near_duplicate_vectors(vectors: DataFrame, *, id: str = "vec_id", vector: st
     for size, count in distinct.groupBy(F.size("vector")).count().collect():
         own = distinct.where(F.size("vector") == size)
         sample = own.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow().column(0)
-        depth = int(np.ceil(np.log2(max(1.0, min(count / LEAF, SAMPLE / FEWEST)))))
-        # Of two vectors at the least cosine, the heights differ by this much on average.
-        margin = 0.75 * np.sqrt(2 * (1 - least) / size)
-        forest[size] = [grow_tree(_unit(sample), depth, margin, seed) for seed in range(trees)]
+        margin = SPILL * np.sqrt(2 * (1 - least) / size)
+        forest[size] = [grow_tree(_unit(sample), LEAF * len(sample) / count, margin, seed) for seed in range(trees)]
     grown = spark.sparkContext.broadcast(forest)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

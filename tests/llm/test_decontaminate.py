@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from meteoflow.llm.decontaminate import cut_spans, find_contamination
+from meteoflow.llm.decontaminate import cut_spans, find_contamination, remove_contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -38,6 +38,12 @@ def test_matches_a_plain_search(spark, block_bytes):
     got = {r.doc_id: r.contamination for r in find_contamination(docs, bench, width=4, block_bytes=block_bytes).collect()}
     for i, text in enumerate(texts):
         assert (got[i].n_words, got[i].n_hit, got[i].items) == expected(text, items, 4), text
+    rest = {r.doc_id: r.text for r in remove_contamination(docs, bench, width=4, block_bytes=block_bytes).collect()}
+    for i, text in enumerate(texts):
+        kept = (text or "").encode()
+        for span in reversed(got[i].spans):
+            kept = kept[: span.start] + kept[span.stop :]
+        assert rest[i] == (None if text is None else kept.decode())
 
 
 def test_long_text_and_removal(spark):
