@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.llm.boilerplate import drop_boilerplate
-from meteoflow.llm.decontaminate import cut_spans, find_contamination
+from meteoflow.llm.decontaminate import remove_contamination
 from meteoflow.llm.minhash import near_duplicates
 from meteoflow.llm.packing import pack_documents
 from meteoflow.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
@@ -47,8 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_benchmark_phrases(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the phrases of ten words that they share with a benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), into="_found")
-    return _recounted(found.withColumn("text", cut_spans("text", "_found.spans")).select(*docs.columns))
+    return _recounted(remove_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
