@@ -148,16 +148,23 @@ def _landmarks(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
     return {word: 0.0 for word in common[: LANDMARKS // 4]} | {word: gain[word] for word in marked}
 
 
-def _machine(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """Weights (the last one constant) of a linear machine with squared hinge loss, by Newton steps."""
-    rows = np.hstack((features, np.ones((len(features), 1), dtype=features.dtype)))
-    signs = np.where(labels, 1.0, -1.0).astype(features.dtype)
-    share = np.where(labels, 0.5 / max(1, labels.sum()), 0.5 / max(1, (~labels).sum())).astype(features.dtype)
-    weights = np.zeros(rows.shape[1])
+def _machine(toxic: list[np.ndarray], others: list[np.ndarray], ridge: float = 1e-3) -> np.ndarray:
+    """Weights (the last one constant) of a linear machine with squared hinge loss, by Newton steps.
+
+    Both classes come in parts and count the same in all. Sums are taken part by
+    part, so that no copy of all rows is made.
+    """
+    shares = [0.5 / max(1, sum(map(len, parts))) for parts in (toxic, others)]
+    signed = [(part, 1.0, shares[0]) for part in toxic] + [(part, -1.0, shares[1]) for part in others]
+    weights = np.zeros(signed[0][0].shape[1] + 1)
     for _ in range(30):
-        inside = signs * (rows @ weights) < 1
-        active = rows[inside] * share[inside, None]
-        new = np.linalg.solve(active.T @ rows[inside] + ridge * np.eye(rows.shape[1]), active.T @ signs[inside])
+        slopes, goals = ridge * np.eye(len(weights)), np.zeros(len(weights))
+        for part, sign, share in signed:
+            active = part[sign * (part @ weights[:-1] + weights[-1]) < 1]
+            active = np.hstack((active, np.ones((len(active), 1), dtype=active.dtype)))
+            slopes += share * (active.T @ active)
+            goals += share * sign * active.sum(axis=0)
+        new = np.linalg.solve(slopes, goals)
         if np.allclose(new, weights, atol=1e-9):
             break
         weights = new
@@ -210,9 +217,7 @@ def train_toxicity(texts: list[str], toxic: list[bool], rounds: int = 5) -> Toxi
             if len(tops):
                 examples += [_sums(letters, tops, basis, row), _sums(*_parted(letters, tops), basis, row)]
             against.append(_sums(letters, others, basis, row))
-        count = sum(map(len, examples))
-        rows = np.concatenate(examples + against)
-        solved = _machine(rows, np.arange(len(rows)) < count)
+        solved = _machine(examples, against)
         weights[used] = basis[:-1] @ solved[:-1]
     return ToxicityModel(weights, *_curve(_highest(sample, weights), labels))
 
