@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meteoflow.functions import compass_point, epoch_to_local, primary_condition, to_celsius
 from meteoflow.operators import approx as AP
 from meteoflow.operators import attempts as A
+from meteoflow.operators import climate as CL
 from meteoflow.operators import fetch_reports as FR
 from meteoflow.operators import gap as G
 from meteoflow.operators import identity as ID
@@ -27,7 +28,8 @@ from meteoflow.operators import quality as Q
 from meteoflow.operators import reports as R
 from meteoflow.operators import series as SE
 from meteoflow.operators.flatten import flatten_observations
-from meteoflow.operators.load import new_records as _new_records
+from meteoflow.operators.load import new_records as _new_records, rows_to_append
+from meteoflow.plans import archive as AR
 from meteoflow.plans import backfill as BF
 from meteoflow.plans import ingest as I
 from meteoflow.plans.compact import compact_store
@@ -36,7 +38,7 @@ from meteoflow.plans.load import load_new_observations as _load
 from meteoflow.plans.refresh import refresh_curated
 from meteoflow.plans.restate import restate_curated
 from meteoflow.sources import stores
-from meteoflow.sources.scratch import scratch_path
+from meteoflow.sources.scratch import materialize, scratch_path
 from meteoflow.sources.tables import read_table, scan_locations as _scan_locations, table_path
 
 # The split between the stored past and the newly landed batch in the
@@ -261,6 +263,11 @@ def stale_locations(spark: SparkSession, folder: str) -> DataFrame:
     return FR.stale_locations(_attempts(spark, folder), _locations(spark, folder))
 
 
+def failed_fetch_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Which failed requests lie in a hole of their place's record."""
+    return FR.failed_fetch_impact(_attempts(spark, folder), min_gap_filter(spark, folder))
+
+
 def name_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return FR.name_mismatch(_attempts(spark, folder), _locations(spark, folder))
 
@@ -319,6 +326,17 @@ def restate_curated_target(spark: SparkSession, folder: str) -> DataFrame:
     return restate_curated(staged(spark, folder), _target(spark, folder))
 
 
+def monthly_climate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Months of each place, each province and all places, over the target after a load."""
+    target = _target(spark, folder)
+    return CL.monthly_climate_report(target.unionByName(rows_to_append(staged(spark, folder), target)))
+
+
+def archive_raw_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw store without the old rows that are safely in the target."""
+    return AR.remaining_store(materialize(min_gap_filter(spark, folder), "stored"), _target(spark, folder), DEFAULT_CUTOFF)
+
+
 def ensure_curated_table(spark: SparkSession, folder: str) -> DataFrame:
     return stores.ensure_parquet_target(spark, table_path(folder, "curated_target"))
 

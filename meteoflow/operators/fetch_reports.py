@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.operators import attempts as A
+from meteoflow.operators.asof import asof_previous
+from meteoflow.sources.scratch import materialize
 
 
 def _locations(locations: DataFrame) -> DataFrame:
@@ -92,3 +94,37 @@ def name_mismatch(attempts: DataFrame, locations: DataFrame) -> DataFrame:
     return j.where(differ).groupBy("location_id", "city", "name").agg(F.count("*").alias("requests")).select(
         "location_id", "city", "name", "requests"
     )
+
+
+def failed_fetch_impact(attempts: DataFrame, stored: DataFrame, longest_s: int = 10800) -> DataFrame:
+    """Each failed request beside the stored observations of its place around it.
+
+    A location's place is the provider's id in its latest successful document that
+    has one. `in_hole` tells whether the observations before and after the request
+    are more than `longest_s` seconds apart; it is NULL where either is missing.
+    Both are looked up in blocks of time, so a busy place is spread over many tasks.
+    """
+    documents = A.document_verdicts(A.successful_documents(attempts)).where("id is not null")
+    places = documents.groupBy("location_id").agg(F.max_by("id", F.struct("requested_at", "success_attempt_id")).alias("place_id"))
+    sent = attempts.groupBy(*A.REQUEST_KEY).agg(F.min("requested_at").alias("sent_at"))
+    failed = A.resolve_fetch_attempts(attempts).where("outcome = 'failed'").select(*A.REQUEST_KEY)
+    # On a doubled clock a request stands behind the observations of its own second.
+    probes = failed.join(sent, A.REQUEST_KEY).join(places, "location_id", "left").withColumn("clock", 2 * F.unix_seconds("sent_at") + 1)
+    probes = materialize(probes, "failed-requests")
+    times = stored.where("id is not null and dt is not null").select(F.col("id").alias("place_id"), (2 * F.col("dt")).alias("clock"), "dt").distinct()
+    times = materialize(times.join(probes.select("place_id").distinct(), "place_id", "left_semi"), "observed-times")
+
+    blocks = int(attempts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    back = lambda rows: rows.withColumn("clock", -F.col("clock"))
+    found = asof_previous(probes, times.withColumnRenamed("dt", "previous"), ["place_id"], "clock", "previous", blocks)
+    found = asof_previous(back(found), back(times.withColumnRenamed("dt", "next")), ["place_id"], "clock", "next", blocks)
+    gap = F.col("next") - F.col("previous")
+    return found.select(
+        *A.REQUEST_KEY,
+        "sent_at",
+        "place_id",
+        F.timestamp_seconds("previous").alias("previous_at"),
+        F.timestamp_seconds("next").alias("next_at"),
+        gap.alias("gap_seconds"),
+        (gap > longest_s).alias("in_hole"),
+    )

@@ -59,9 +59,10 @@ def forecast_next_hour_temperature(staged: DataFrame, cutoff: Column, validation
 
     The model predicts the change from the latest value at least 45 minutes old,
     from the place's daily cycle (its mean temperature per clock hour in the
-    training rows) and the age of that value, by linear regression. If on the
-    last `validation_days` of training the model's mean absolute error is not
-    below that of repeating the latest value, the forecast repeats the value.
+    training rows) and the age of that value, by linear regression. Only if its
+    mean absolute error is below that of repeating the latest value on each of the
+    last `validation_days` of training is it used; otherwise the forecast repeats
+    the value, so a gain by chance on a few rows doesn't count.
     """
     feats = forecast_features(staged)
     train_rows = feats.where(F.col("date_time") < cutoff)
@@ -90,10 +91,10 @@ def forecast_next_hour_temperature(staged: DataFrame, cutoff: Column, validation
     val_part = train.where(F.col("date_time") >= val_start)
     lr = LinearRegression(featuresCol="features", labelCol="delta", regParam=0.01, elasticNetParam=0.0)
     probe = Pipeline(stages=[assembler, lr]).fit(fit_part if not fit_part.isEmpty() else train)
-    scored = probe.transform(val_part).agg(
+    daily = probe.transform(val_part).groupBy(F.to_date("date_time")).agg(
         F.avg(F.abs(F.col("delta") - F.col("prediction"))).alias("model"), F.avg(F.abs("delta")).alias("repeat")
-    ).first()
-    use_model = scored is not None and scored["model"] is not None and scored["model"] < scored["repeat"]
+    )
+    use_model = daily.agg(F.every(F.col("model") < F.col("repeat"))).first()[0]
     test = f.where((F.col("date_time") >= cutoff) & (F.col("lag_age") <= WINDOW_S))
     if not use_model:
         return test.select("id", "date_time", F.col("lag_temp").alias("forecast"))
