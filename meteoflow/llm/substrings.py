@@ -296,21 +296,23 @@ def find_repeated_strings(docs: DataFrame, *, id: str = "doc_id", text: str = "t
     A byte is in a range if any LENGTH bytes around it also occur in a document with
     a smaller id; what happens to that document doesn't matter. `into` holds the
     merged ranges in order as structs of start and stop, none for a NULL or short
-    text. Ids are integers; they must be unique and not NULL. Other columns stay,
-    but for one that is named as `into` is.
+    text. Ids are integers and unique; a row without one is compared with nothing.
+    Other columns stay, but for one that is named as `into` is.
     """
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    keyed = docs.where(F.col(id).isNotNull())
+    size = keyed.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = 16 + size // BUCKET_BYTES
-    compared = materialize(_compared_anchors(texts, buckets), "compared-anchors")
+    compared = _compared_anchors(keyed.select(F.col(id).alias("id"), F.col(text).alias("text")), buckets)
+    compared = materialize(compared, "compared-anchors")
 
+    # Both joins below deal out the same rows by id, so that Spark can do it once for both.
     marks = compared.where("anchor is not null").groupBy("id").agg(F.collect_list(F.struct("span", "anchor", "crowded")).alias("marks"))
-    sorted_ = _stretches(texts.join(marks, "id"), buckets).groupBy("group").applyInArrow(_earlier_windows, compared.select("id", "span").schema)
+    marked = keyed.join(marks, keyed[id] == marks["id"]).select(marks["id"], keyed[text].alias("text"), marks["marks"])
+    sorted_ = _stretches(marked, buckets).groupBy("group").applyInArrow(_earlier_windows, compared.select("id", "span").schema)
     spans = compared.where("anchor is null").select("id", "span").union(sorted_).groupBy("id").agg(F.collect_list("span").alias("spans"))
-    # Ranges stay apart from the columns of `docs`, whatever these are called.
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id).alias("id"))
-    found = rows.join(spans, "id", "left").select("row", _merged("spans").alias("ranges"))
-    return found.select(*(F.col("row")[name].alias(name) for name in docs.columns if name != into), F.col("ranges").alias(into))
+    others = [name for name in docs.columns if name != into]
+    found = keyed.join(spans, keyed[id] == spans["id"], "left").select(*(keyed[name] for name in others), _merged(spans["spans"]).alias(into))
+    return found.union(docs.where(F.col(id).isNull()).select(*others, F.array().cast(_RANGES).alias(into)))
 
 
 @F.arrow_udf(BinaryType())

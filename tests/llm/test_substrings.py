@@ -35,6 +35,16 @@ def test_matches_plain_lookup(spark, monkeypatch, crowd):
         assert got[3 * i] == spans, (i, texts[i])
 
 
+def test_odd_columns_and_rows_without_an_id(spark):
+    text = "x1" * 30
+    rows = [(1, text, 5, "a", 7), (2, text, None, "b", 7), (None, text, 5, "c", 7)]
+    docs = spark.createDataFrame(rows, "id long, text string, spans int, _spans string, repeated int")
+    found = find_repeated_strings(docs, id="id")
+    assert found.columns == docs.columns
+    got = {r._spans: (r.id, r.text, r.spans, [tuple(x) for x in r.repeated]) for r in found.collect()}
+    assert got == {"a": (1, text, 5, []), "b": (2, text, None, [(0, 60)]), "c": (None, text, 5, [])}
+
+
 def test_long_text_and_empty_table(spark):
     rng = random.Random(9)
     long = " ".join(str(rng.random()) for _ in range(60_000))
