@@ -42,9 +42,7 @@ def drop_boilerplate(pages: DataFrame, *, host: str = "host", text: str = "text"
     with an empty text. All columns stay.
     """
     frequent = materialize(frequent_lines(pages, host=host, text=text, ratio=ratio, least=least), "frequent-lines")
-    known = frequent.toDF("_host", "_lines")
-    if (frequent.agg(F.sum(F.size("lines"))).first()[0] or 0) <= BROADCAST_LINES:
-        known = F.broadcast(known)
-    kept = F.filter(F.split(F.col(text), "\n"), lambda line: ~F.coalesce(F.array_contains("_lines", _key(line)), F.lit(False)))
-    joined = pages.join(known, F.col(host) == F.col("_host"), "left")
-    return joined.withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))).select(*pages.columns)
+    known = F.broadcast(frequent) if (frequent.agg(F.sum(F.size("lines"))).first()[0] or 0) <= BROADCAST_LINES else frequent
+    kept = F.filter(F.split(pages[text], "\n"), lambda line: ~F.coalesce(F.array_contains(known["lines"], _key(line)), F.lit(False)))
+    cleaned = F.when(known["lines"].isNull(), pages[text]).otherwise(F.array_join(kept, "\n")).alias(text)
+    return pages.join(known, pages[host] == known["host"], "left").select(*(cleaned if name == text else pages[name] for name in pages.columns))

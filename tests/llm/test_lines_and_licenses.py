@@ -8,7 +8,7 @@ def test_frequent_lines_go_per_host(spark, monkeypatch):
     rows = [(i, "a", f"Menu\nstory {i}\n\n  Menu \nshared {i % 10}") for i in range(40)]
     rows += [(100 + i, "b", f"Menu {i}\nMenu" if i < 2 else f"other {i}") for i in range(40)]
     rows += [(200, None, "Menu"), (201, "a", None), (202, "a", ""), (203, "c", "Menu"), (204, "a", "Menu"), (205, "a", "x" * 1_000_000 + "\nMenu")]
-    pages = spark.createDataFrame([(*r, "kept") for r in rows], "page_id long, host string, text string, _x string")
+    pages = spark.createDataFrame([(*r, "kept") for r in rows], "page_id long, host string, text string, lines string")
     want = {i: f"story {i}\n\nshared {i % 10}" for i in range(40)} | {100: "Menu 0\nMenu", 200: "Menu", 201: None, 202: "", 203: "Menu", 204: "", 205: "x" * 1_000_000}
     for limit in (1_000_000, 0):
         monkeypatch.setattr(boilerplate, "BROADCAST_LINES", limit)
