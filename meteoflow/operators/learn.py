@@ -16,6 +16,8 @@ from meteoflow.operators.asof import asof_previous
 
 HORIZON_S = 2700
 WINDOW_S = 5400
+#: Shares of a predicted change that are tried.
+SHARES = [k / 10 for k in range(1, 11)]
 
 
 def _secs(col: str = "date_time") -> Column:
@@ -59,10 +61,9 @@ def forecast_next_hour_temperature(staged: DataFrame, cutoff: Column, validation
 
     The model predicts the change from the latest value at least 45 minutes old,
     from the place's daily cycle (its mean temperature per clock hour in the
-    training rows) and the age of that value, by linear regression. Only if its
-    mean absolute error is below that of repeating the latest value on each of the
-    last `validation_days` of training is it used; otherwise the forecast repeats
-    the value, so a gain by chance on a few rows doesn't count.
+    training rows) and the age of that value, by linear regression. As much
+    of that change is forecast as most surely lowers the mean absolute error on the
+    last `validation_days` of training; none if no share of it does.
     """
     feats = forecast_features(staged)
     train_rows = feats.where(F.col("date_time") < cutoff)
@@ -91,15 +92,16 @@ def forecast_next_hour_temperature(staged: DataFrame, cutoff: Column, validation
     val_part = train.where(F.col("date_time") >= val_start)
     lr = LinearRegression(featuresCol="features", labelCol="delta", regParam=0.01, elasticNetParam=0.0)
     probe = Pipeline(stages=[assembler, lr]).fit(fit_part if not fit_part.isEmpty() else train)
-    daily = probe.transform(val_part).groupBy(F.to_date("date_time")).agg(
-        F.avg(F.abs(F.col("delta") - F.col("prediction"))).alias("model"), F.avg(F.abs("delta")).alias("repeat")
-    )
-    use_model = daily.agg(F.every(F.col("model") < F.col("repeat"))).first()[0]
+    # What a share of the predicted change gains over no change, less its standard error.
+    gain = lambda share: F.abs("delta") - F.abs(F.col("delta") - share * F.col("prediction"))
+    surest = [(F.avg(gain(k)) - F.stddev(gain(k)) / F.sqrt(F.count("*"))).alias(str(k)) for k in SHARES]
+    gains = probe.transform(val_part).agg(*surest).first()
+    gained, share = max((gains[str(k)] or 0.0, k) for k in SHARES)
     test = f.where((F.col("date_time") >= cutoff) & (F.col("lag_age") <= WINDOW_S))
-    if not use_model:
+    if gained <= 0:
         return test.select("id", "date_time", F.col("lag_temp").alias("forecast"))
     model = Pipeline(stages=[assembler, lr]).fit(train)
-    return model.transform(test).select("id", "date_time", (F.col("lag_temp") + F.col("prediction")).alias("forecast"))
+    return model.transform(test).select("id", "date_time", (F.col("lag_temp") + share * F.col("prediction")).alias("forecast"))
 
 
 CONDITION_FEATURES = [
