@@ -25,6 +25,7 @@ from meteoflow.operators import learn as L
 from meteoflow.operators import neighbours as NB
 from meteoflow.operators import observations as O
 from meteoflow.operators import quality as Q
+from meteoflow.operators import rain as RA
 from meteoflow.operators import reports as R
 from meteoflow.operators import series as SE
 from meteoflow.operators.flatten import flatten_observations
@@ -337,6 +338,11 @@ def archive_raw_store(spark: SparkSession, folder: str) -> DataFrame:
     return AR.remaining_store(materialize(min_gap_filter(spark, folder), "stored"), _target(spark, folder), DEFAULT_CUTOFF)
 
 
+def track_rain_systems(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rain system over the stored observations, hour by hour."""
+    return RA.track_rain_systems(min_gap_filter(spark, folder))
+
+
 def ensure_curated_table(spark: SparkSession, folder: str) -> DataFrame:
     return stores.ensure_parquet_target(spark, table_path(folder, "curated_target"))
 
