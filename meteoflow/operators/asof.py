@@ -26,6 +26,8 @@ def order_blocks(df: DataFrame, order: str, blocks: int) -> list[float]:
 
 def with_block(df: DataFrame, order: str, splits: list[float], name: str = "_blk") -> DataFrame:
     """Adds the block number of each row (JVM-side binary search)."""
+    if len(splits) == 2:  # one block, as in an empty table
+        return df.withColumn(name, F.lit(0))
     b = Bucketizer(splits=splits, inputCol="_order_d", outputCol=name, handleInvalid="keep")
     return b.transform(df.withColumn("_order_d", F.col(order).cast("double"))).drop("_order_d").withColumn(
         name, F.col(name).cast("int")

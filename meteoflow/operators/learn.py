@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.operators.asof import asof_previous
+from meteoflow.sources.scratch import materialize
 
 HORIZON_S = 2700
 WINDOW_S = 5400
@@ -30,9 +31,11 @@ def _hour_angle(col: Column) -> tuple[Column, Column]:
 
 
 def forecast_features(staged: DataFrame, blocks: int = 32) -> DataFrame:
-    """One row per (id, date_time) with its mean temperature, the latest value
-    at least 45 minutes earlier (lag_temp, lag_time) and the mean of the
-    place's values in the 24 hours before that point.
+    """One row per (id, date_time) that follows another of its place by 45 to 90 minutes.
+
+    Columns: its mean temperature (temp), and the latest value more than 45 minutes
+    older with its age in seconds (lag_temp, lag_age). Where the only older row is
+    45 minutes old to the second, these are NULL.
 
     The lookup is a blocked as-of join on time, so a busy place is split over
     many tasks.
@@ -43,53 +46,75 @@ def forecast_features(staged: DataFrame, blocks: int = 32) -> DataFrame:
         .agg(F.avg("temperature_celsius").alias("temp"))
         .withColumn("_s", _secs())
     )
-    # Orders on a doubled clock: refs at 2s, probes at 2(s - 45 min) + 1, so a
-    # ref exactly 45 minutes earlier counts as earlier.
+    obs = materialize(obs, "temperatures")
+    # Orders on a doubled clock: refs at 2s, probes at 2(s - 45 min) - 1, so a
+    # ref exactly 45 minutes earlier is too late to be seen.
     refs = obs.select("id", (F.col("_s") * 2).alias("_o"), F.struct("temp", "_s").alias("_lag"))
-    probes = obs.select("id", "date_time", "temp", "_s", ((F.col("_s") - HORIZON_S) * 2 + 1).alias("_o"))
+    probes = obs.select("id", "date_time", "temp", "_s", ((F.col("_s") - HORIZON_S) * 2 - 1).alias("_o"))
     looked = asof_previous(probes, refs, ["id"], "_o", "_lag", blocks)
-    return looked.select(
-        "id", "date_time", "temp", "_s",
-        F.col("_lag.temp").alias("lag_temp"),
-        (F.col("_s") - F.col("_lag._s")).alias("lag_age"),
+    edge = obs.select("id", (F.col("_s") + HORIZON_S).alias("_s"), F.lit(True).alias("_edge"))
+    lag_age = F.col("_s") - F.col("_lag._s")
+    return (
+        looked.join(edge, ["id", "_s"], "left")
+        .where(F.col("_edge") | (lag_age <= WINDOW_S))
+        .select("id", "date_time", "temp", F.col("_lag.temp").alias("lag_temp"), lag_age.alias("lag_age"))
     )
 
 
+def _with_usual(rows: DataFrame, known: DataFrame, time: str, temp: str, into: str) -> DataFrame:
+    """Add the mean temperature of the place's `known` rows in the clock hour of `time`.
+
+    A row's own temperature doesn't count, as later rows can't lean on theirs either. Where
+    the place has no other row in that hour, all places' mean in it stands in.
+    """
+    sums = [F.sum("temp").alias("_sum"), F.count("*").alias("_n")]
+    places = known.groupBy("id", F.hour("date_time").alias("_h")).agg(*sums)
+    overall = places.groupBy("_h").agg((F.sum("_sum") / F.sum("_n")).alias("_all"))
+    own = F.coalesce(F.col(time) < F.col("_known_until"), F.lit(False))
+    others = F.col("_n") - own.cast("int")
+    usual = F.when(others > 0, (F.col("_sum") - F.when(own, F.col(temp)).otherwise(0.0)) / others)
+    joined = rows.withColumn("_h", F.hour(time)).join(places, ["id", "_h"], "left").join(overall, "_h", "left")
+    return joined.withColumn(into, F.coalesce(usual, "_all")).drop("_h", "_sum", "_n", "_all")
+
+
 def forecast_next_hour_temperature(staged: DataFrame, cutoff: Column, validation_days: int = 5) -> DataFrame:
     """id, date_time, forecast for rows at or after `cutoff` (a wall-clock time)
     whose place has an observation 45 to 90 minutes earlier.
 
-    The model predicts the change from the latest value at least 45 minutes old,
-    from the place's daily cycle (its mean temperature per clock hour in the
-    training rows) and the age of that value, by linear regression. As much
-    of that change is forecast as most surely lowers the mean absolute error on the
-    last `validation_days` of training; none if no share of it does.
+    A forecast sees only rows more than 45 minutes older. The model predicts the
+    change from the latest of them by linear regression: from the place's daily
+    cycle (its mean temperature per clock hour), from how far that value lies off the
+    cycle, and from its age. As much of that change is forecast as most surely lowers the
+    mean absolute error on the last `validation_days` of training; none if no
+    share of it does. Without any older value the usual temperature is forecast.
     """
     feats = forecast_features(staged)
-    train_rows = feats.where(F.col("date_time") < cutoff)
-    clim = train_rows.groupBy("id", F.hour("date_time").alias("_h")).agg(F.avg("temp").alias("_clim"))
-    lag_clock = F.timestamp_add("SECOND", -F.col("lag_age"), F.col("date_time"))
-    f = (
-        feats.where(F.col("lag_temp").isNotNull())
-        .withColumn("_h", F.hour("date_time"))
-        .withColumn("_lh", F.hour(lag_clock))
-        .join(clim, ["id", "_h"], "left")
-        .join(clim.select("id", F.col("_h").alias("_lh"), F.col("_clim").alias("_lclim")), ["id", "_lh"], "left")
-    )
+    known_until = F.timestamp_add("SECOND", F.lit(-HORIZON_S), cutoff)
+    known = feats.where(F.col("date_time") < known_until)
+    f = feats.withColumn("_known_until", known_until).withColumn("lag_time", F.timestamp_add("SECOND", -F.col("lag_age"), F.col("date_time")))
+    f = _with_usual(f, known, "date_time", "temp", "usual")
+    f = _with_usual(f, known, "lag_time", "lag_temp", "lag_usual")
     s, c = _hour_angle(F.col("date_time"))
+    lag_temp, lag_usual = F.coalesce("lag_temp", "usual", F.lit(0.0)), F.coalesce("lag_usual", "lag_temp", "usual", F.lit(0.0))
     f = f.select(
-        "id", "date_time", "temp", "lag_temp", "lag_age",
-        F.coalesce(F.col("_clim") - F.col("_lclim"), F.lit(0.0)).alias("cycle_delta"),
-        (F.col("lag_age") / 3600.0).alias("age_h"),
+        "id", "date_time", "temp", lag_temp.alias("lag_temp"),
+        (F.coalesce("usual", lag_usual) - lag_usual).alias("cycle_delta"),
+        (lag_temp - lag_usual).alias("off_cycle"),
+        (F.least(F.coalesce("lag_age", F.lit(WINDOW_S)), F.lit(WINDOW_S)) / 3600.0).alias("age_h"),
         s.alias("hs"), c.alias("hc"),
-        (F.col("temp") - F.col("lag_temp")).alias("delta"),
+        (F.col("temp") - lag_temp).alias("delta"),
     )
-    features = ["cycle_delta", "age_h", "hs", "hc"]
+    f = materialize(f, "forecast-features")
+    features = ["cycle_delta", "off_cycle", "age_h", "hs", "hc"]
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    train = f.where((F.col("date_time") < cutoff) & (F.col("lag_age") <= WINDOW_S))
+    train = f.where(F.col("date_time") < cutoff)
     val_start = F.timestamp_add("DAY", F.lit(-validation_days), cutoff)
     fit_part = train.where(F.col("date_time") < val_start)
     val_part = train.where(F.col("date_time") >= val_start)
+    test = f.where(F.col("date_time") >= cutoff)
+    unchanged = test.select("id", "date_time", F.col("lag_temp").alias("forecast"))
+    if train.isEmpty():
+        return unchanged
     lr = LinearRegression(featuresCol="features", labelCol="delta", regParam=0.01, elasticNetParam=0.0)
     probe = Pipeline(stages=[assembler, lr]).fit(fit_part if not fit_part.isEmpty() else train)
     # What a share of the predicted change gains over no change, less its standard error.
@@ -97,9 +122,8 @@ def forecast_next_hour_temperature(staged: DataFrame, cutoff: Column, validation
     surest = [(F.avg(gain(k)) - F.stddev(gain(k)) / F.sqrt(F.count("*"))).alias(str(k)) for k in SHARES]
     gains = probe.transform(val_part).agg(*surest).first()
     gained, share = max((gains[str(k)] or 0.0, k) for k in SHARES)
-    test = f.where((F.col("date_time") >= cutoff) & (F.col("lag_age") <= WINDOW_S))
     if gained <= 0:
-        return test.select("id", "date_time", F.col("lag_temp").alias("forecast"))
+        return unchanged
     model = Pipeline(stages=[assembler, lr]).fit(train)
     return model.transform(test).select("id", "date_time", (F.col("lag_temp") + share * F.col("prediction")).alias("forecast"))
 
@@ -129,7 +153,7 @@ def classify_condition(staged: DataFrame, cutoff: Column, trees: int = 40, depth
     """
     obs = staged.where(F.col("id").isNotNull() & F.col("date_time").isNotNull() & F.col("weather_main").isNotNull())
     cols = [F.coalesce(F.col(c).cast("double"), F.lit(-1e6)).alias(c) for c in CONDITION_FEATURES]
-    data = obs.select("id", "date_time", "weather_main", *cols, F.hour("date_time").cast("double").alias("hour"))
+    data = materialize(obs.select("id", "date_time", "weather_main", *cols, F.hour("date_time").cast("double").alias("hour")), "readings")
     train = data.where(F.col("date_time") < cutoff)
     test = data.where(F.col("date_time") >= cutoff)
     indexer = StringIndexer(inputCol="weather_main", outputCol="label", handleInvalid="skip").fit(train)
