@@ -9,11 +9,11 @@ compared on their full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -36,6 +36,10 @@ TIED = 0.55
 MEMBERS = 1 << 12
 #: Shingles of a cluster that are compared with as many others in one group.
 BLOCK = 1 << 16
+#: The block of a cluster's representative.
+FIRST = -1
+#: The lowest similarity in % for which keys and sketches find the links.
+LEAST = 80
 
 _WORD = ~byte_table((9, 13), (32, 32))
 
@@ -171,8 +175,13 @@ def _clusters(texts: DataFrame) -> DataFrame:
     return connected_components(near, "id", "other").toDF("id", "cluster")
 
 
-def _linked(group: pa.Table, least: int) -> list[tuple[int, int]]:
-    """Pairs of rows that link all rows of a group as their full sets do, but no more than needed."""
+def _linked(group: pa.Table, least: int) -> tuple[list[tuple[int, int]], dict[int, bool]]:
+    """Pairs of rows that link the rows of two blocks as their full sets do, but no more than needed.
+
+    Where the first block is the cluster's representative, also the rows that it isn't linked
+    with, and whether a set linked with it could be linked with them: what two sets
+    don't share is a distance, so they are at most twice as far from it as a link reaches.
+    """
     blocks = group.column("block").to_numpy()
     row, column = group.column("row")[0].as_py(), group.column("column")[0].as_py()
     sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")]
@@ -190,50 +199,91 @@ def _linked(group: pa.Table, least: int) -> list[tuple[int, int]]:
             i = parent[i]
         return i
 
-    links = []
+    links, apart = [], {}
     for i in np.flatnonzero(blocks == row):
         low, high = np.searchsorted(values, sets[i]), np.searchsorted(values, sets[i], side="right")
         counts = high - low
         at = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
         both = np.bincount(owner[at], minlength=len(sets))
-        for j in np.flatnonzero((both > 0) & (100 * both >= least * (sizes[i] + sizes - both))):
+        union = sizes[i] + sizes - both
+        alike = (both > 0) & (100 * both >= least * union)
+        for j in np.flatnonzero(alike):
             a, b = root(int(i)), root(int(j))
             if a != b:
                 parent[a] = b
                 links.append((int(i), int(j)))
-    return links
+        if row == FIRST:
+            near = 100 * both >= (2 * least - 100) * union
+            apart = {int(j): bool(near[j]) for j in right if not alike[j]}
+    return links, apart
 
 
-def _confirmed(docs: DataFrame, members: DataFrame, least: int) -> DataFrame:
-    """Links (id, other) within clusters, from the full sets of their texts.
+def _compared(docs: DataFrame, placed: DataFrame, least: int) -> DataFrame:
+    """Links (id, other) between the full sets of blocks, and rows without `other` for sets apart from a representative.
 
-    A cluster is cut into blocks of about BLOCK shingles, and each pair of blocks
-    is compared in a group of its own, so no task holds a whole large cluster.
+    `placed` has id, cluster and groups: the pairs of blocks (row, column) that a set is
+    compared in, and which of the two blocks it belongs to.
     """
     kind = docs.schema["id"].dataType.simpleString()
-    weights_ = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
-    placed = members.join(weights_, "cluster").select("id", "cluster", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 shingles, bounds = _shingles(part)
                 sets = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                own = batch.slice(part.first, part.size).select(["id", "cluster", "blocks", "block"])
+                own = batch.slice(part.first, part.size).select(["id", "cluster", "groups"])
                 yield pa.RecordBatch.from_arrays([*own.columns, pa.array(sets, pa.binary())], names=[*own.schema.names, "shingles"])
 
-    sets = docs.join(placed, "id").mapInArrow(expand, f"id {kind}, cluster {kind}, blocks long, block long, shingles binary")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    pairs = sets.select("id", "cluster", "block", "shingles", other).select(
-        "id", "cluster", "block", "shingles", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column")
-    )
-
     def compare(group: pa.Table) -> pa.Table:
-        links = np.array(_linked(group, least), dtype=np.int64).reshape(-1, 2)
+        links, apart = _linked(group, least)
         ids = group.column("id").combine_chunks()
-        return pa.table({"id": ids.take(pa.array(links[:, 0])), "other": ids.take(pa.array(links[:, 1]))})
+        first, second = [a for a, _ in links] + list(apart), [b for _, b in links] + [None] * len(apart)
+        near = pa.array([None] * len(links) + list(apart.values()), pa.bool_())
+        return pa.table({"id": ids.take(pa.array(first, pa.int64())), "other": ids.take(pa.array(second, pa.int64())), "near": near})
+
+    groups = "array<struct<block: long, row: long, column: long>>"
+    sets = docs.join(placed.select("id", "cluster", F.col("groups").cast(groups)), "id")
+    sets = sets.mapInArrow(expand, f"id {kind}, cluster {kind}, groups {groups}, shingles binary")
+    pairs = sets.select("id", "cluster", "shingles", F.inline("groups"))
+    return pairs.groupBy("cluster", "row", "column").applyInArrow(compare, f"id {kind}, other {kind}, near boolean")
 
-    return pairs.groupBy("cluster", "row", "column").applyInArrow(compare, f"id {kind}, other {kind}")
+
+def _pairs(start: Column, count: Column, pair: Callable[[Column], tuple[Column, Column, Column]]) -> Column:
+    """(block, row, column) for each of `count` blocks from `start` on."""
+    return F.transform(F.sequence(start, start + count - 1), lambda other: F.struct(*[c.cast("long").alias(n) for n, c in zip(("block", "row", "column"), pair(other))]))
+
+
+def _confirmed(docs: DataFrame, members: DataFrame, least: int) -> DataFrame:
+    """Links (id, other) within clusters, from the full sets of their texts.
+
+    A cluster of up to BLOCK shingles is compared in one group. A larger one is cut into
+    blocks of that size, so no task holds all of it. All its sets are first compared with
+    its representative, the one with the smallest id, which settles a family of
+    near copies in one pass. Those apart from it are then compared with each other, and
+    with the settled ones where the distances leave room for a link.
+    """
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
+    sized = materialize(members.join(blocks, "cluster"), "clusters")
+    own, first, zero = F.pmod(F.xxhash64("id"), "blocks"), F.lit(FIRST), F.lit(0).cast("long")
+    groups = (
+        F.when(F.col("blocks") == 1, _pairs(zero, F.lit(1), lambda _: (zero, zero, zero)))
+        .when(F.col("id") == F.col("cluster"), _pairs(zero, F.col("blocks"), lambda other: (first, first, other)))
+        .otherwise(_pairs(zero, F.lit(1), lambda _: (own, first, own)))
+    )
+    found = materialize(_compared(docs, sized.withColumn("groups", groups), least), "links")
+    links, apart = found.where("other is not null").select("id", "other"), found.where("other is null").select("id", "near")
+    if apart.isEmpty():
+        return links
+
+    rest = sized.where("blocks > 1").join(apart, "id", "left")
+    left = rest.where("near is not null").groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("left"), F.max("near").alias("any_near"))
+    rest = rest.join(left, "cluster")
+    # Blocks of the sets apart come first, then those of the settled ones.
+    own = F.when(F.col("near").isNull(), F.col("left") + own).otherwise(F.pmod(F.xxhash64("id"), "left"))
+    each_other = _pairs(zero, F.col("left"), lambda other: (own, F.least(own, other), F.greatest(own, other)))
+    settled = _pairs(F.col("left"), F.col("blocks"), lambda other: (own, own, other))
+    groups = F.when(F.col("near"), F.concat(each_other, settled)).when(~F.col("near"), each_other).when(F.col("any_near"), _pairs(zero, F.col("left"), lambda other: (own, other, own)))
+    return links.union(_compared(docs, rest.withColumn("groups", groups).where("groups is not null"), least).select("id", "other"))
 
 
 def near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -245,8 +295,11 @@ def near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     that text. A text of one to four words is one shingle; NULL, empty and blank
     texts have none, are linked with nothing and kept. Equal texts count as one
     until the end, so a third of all texts may be copies. `id` is taken as unique;
-    of rows that share an id each is returned. Ids must not be NULL.
+    of rows that share an id each is returned. Ids must not be NULL. Less than 80 % is
+    refused, as the keys would miss links.
     """
+    if percent < LEAST:
+        raise ValueError(f"percent must be {LEAST} or more")
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     signed = materialize(_signatures(docs), "signatures")
     distinct = signed.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("id").alias("id"), F.any_value("keys").alias("keys"), F.any_value("sketch").alias("sketch"))

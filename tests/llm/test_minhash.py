@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from meteoflow.llm import minhash
 from meteoflow.llm.minhash import near_duplicates
@@ -45,6 +46,35 @@ def test_matches_all_pairs(spark, monkeypatch):
         assert (got[i].n_shingles, got[i].component_id, got[i].kept) == (size, component, component == i), texts[i]
 
 
+@pytest.mark.parametrize("block", [1000, 1 << 16])
+def test_full_sets_link_like_all_pairs_in_one_large_cluster(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(100)]
+    # Copies close to the first text, a chain that leads away from it, and a second family.
+    texts = [" ".join(words)]
+    for k in range(60):
+        copy = list(words)
+        copy[rng.randrange(100)] = f"x{k}"
+        texts.append(" ".join(copy))
+    for k in range(0, 60, 3):
+        words[k] = f"y{k}"
+        texts += [" ".join(words), " ".join(words[:-1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    members = docs.selectExpr("id", "0L as cluster", "96L as n_shingles")
+    links = minhash._confirmed(docs, members, 85).collect()
+    label = list(range(len(texts)))
+    for a, b in links:
+        old, new = max(label[a], label[b]), min(label[a], label[b])
+        label = [new if x == old else x for x in label]
+    assert label == [c for _, c in expected(texts, 85)]
+
+
+def test_refuses_similarities_that_the_keys_would_miss(spark):
+    with pytest.raises(ValueError):
+        near_duplicates(spark.createDataFrame([], "doc_id long, text string"), percent=60)
+
+
 def test_copies_meet_in_a_large_family_of_half_alike_texts(spark, monkeypatch):
     monkeypatch.setattr(minhash, "MEMBERS", 50)
     rng = random.Random(1)
