@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.operators.components import connected_components
+from meteoflow.operators.components import connected_components, shuffled
 from meteoflow.sources.scratch import materialize
 
 #: Boxes to a degree of latitude and longitude; a box lasts one hour.
@@ -41,9 +41,9 @@ def track_rain_systems(observations: DataFrame) -> DataFrame:
     steps = F.explode(F.array(*[F.struct(*[F.lit(s).alias(n) for s, n in zip(step, ("dy", "dx", "dt"))]) for step in _LATER]))
     around = boxes.select("first", "y", "x", "t", steps.alias("step"))
     around = around.select(F.col("first").alias("other"), *[(F.col(n) + F.col(f"step.d{d}")).alias(n) for n, d in zip("yxt", ("y", "x", "t"))])
-    systems = connected_components(around.join(boxes, ["y", "x", "t"]), "first", "other")
+    systems = connected_components(around.join(shuffled(boxes), ["y", "x", "t"]), "first", "other")
 
-    followed = boxes.join(systems, boxes["first"] == systems["node"], "left").withColumn("system_id", F.coalesce("component", "first"))
+    followed = boxes.join(shuffled(systems), boxes["first"] == systems["node"], "left").withColumn("system_id", F.coalesce("component", "first"))
     return followed.groupBy("system_id", F.timestamp_seconds(F.col("t") * 3600).alias("hour")).agg(
         F.count("*").alias("cells"),
         F.sum("reports").alias("reports"),

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from meteoflow import catalog
+from meteoflow.operators import components
 from meteoflow.operators.rain import track_rain_systems
 
 SCHEMA = "seq long, dt long, coord struct<lon: double, lat: double>, rain struct<`1h`: double>, cells string"
@@ -59,6 +60,18 @@ def test_systems_equal_a_flood_fill(spark):
     assert {(9100, 250), (9101, 250)} <= systems.keys()
 
 
+def test_boxes_and_links_are_not_broadcast(spark, monkeypatch):
+    plans, write = [], components.materialize
+    plan = lambda frame: frame._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(components, "FEW_LINKS", 0)
+    monkeypatch.setattr(components, "materialize", lambda frame, label: plans.append(plan(frame)) or write(frame, label))
+    rows = [(i, i * 3600, (0.0, 0.0), (1.0,), None) for i in range(20)]
+    systems = track_rain_systems(spark.createDataFrame(rows, SCHEMA))
+    check(systems, rows)
+    plans.append(plan(systems))
+    assert len(plans) > 2 and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans)
+
+
 def test_without_rain_there_are_no_systems(spark):
     assert track_rain_systems(spark.createDataFrame([], SCHEMA)).count() == 0
 
