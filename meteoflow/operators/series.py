@@ -13,6 +13,18 @@ HOUR, DAY = 3600, 86400
 LONGEST_GAP_SECONDS = 10800
 
 
+def every_hour(rows: DataFrame) -> DataFrame:
+    """id, hour: all full hours between the first and the last `t` of each id.
+
+    The spans are few and short, so Spark would put them together in one task, which
+    then makes all hours of all places. They are dealt out before they grow.
+    """
+    first, last = (F.ceil(F.min("t") / HOUR) * HOUR).cast("long").alias("first"), (F.floor(F.max("t") / HOUR) * HOUR).cast("long").alias("last")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = rows.groupBy("id").agg(first, last).where("first <= last").repartition(tasks)
+    return spans.select("id", F.explode(F.sequence("first", "last", F.lit(HOUR).cast("long"))).alias("hour"))
+
+
 def hourly_weather_series(staged: DataFrame, gap: int = LONGEST_GAP_SECONDS) -> DataFrame:
     """Every reading at every full local hour between a place's first and last observation.
 
@@ -44,7 +56,5 @@ def hourly_weather_series(staged: DataFrame, gap: int = LONGEST_GAP_SECONDS) ->
         return F.when(F.col("hour") == F.col("t"), value).when(F.col("hour") < end["t"], value + (end["value"] - value) * way)
 
     values = reached.select("id", "hour", *[at_hour(r).alias(r) for r in READINGS]).where(F.coalesce(*READINGS).isNotNull())
-    span = rows.groupBy("id").agg((F.ceil(F.min("t") / HOUR) * HOUR).cast("long").alias("first"), (F.floor(F.max("t") / HOUR) * HOUR).cast("long").alias("last"))
-    hours = span.where("first <= last").select("id", F.explode(F.sequence("first", "last", F.lit(HOUR).cast("long"))).alias("hour"))
-    every = hours.select("id", "hour", *[F.lit(None).cast("double").alias(r) for r in READINGS]).union(values)
+    every = every_hour(rows).select("id", "hour", *[F.lit(None).cast("double").alias(r) for r in READINGS]).union(values)
     return every.groupBy("id", "hour").agg(*[F.max(r).alias(r) for r in READINGS]).withColumn("hour", epoch_to_utc_ntz(F.col("hour")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meteoflow import catalog
 from meteoflow import schemas as S
 from meteoflow.operators.neighbours import nearest_places, neighbour_temperature_bias
-from meteoflow.operators.series import READINGS, hourly_weather_series
+from meteoflow.operators.series import READINGS, every_hour, hourly_weather_series
 from meteoflow.plans.backfill import missing_observations, run_backfill
 from meteoflow.sources.tables import read_table
 
@@ -129,3 +129,10 @@ def test_backfill_matches_model_and_ends(spark, data_root, scratch, folder):
     stored.write.parquet(f"{scratch}/store")
     assert run_backfill(spark, raw, f"{scratch}/store") == len(want) > 0
     assert run_backfill(spark, raw, f"{scratch}/store") == 0
+
+
+def test_the_hours_of_many_places_are_made_in_many_tasks(spark):
+    rows = spark.createDataFrame([(i, t) for i in range(100) for t in (1, 7200 + i)], "id long, t long")
+    made = every_hour(rows).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.id, r.hour) for r in made) == [(i, hour) for i in range(100) for hour in (3600, 7200)]
+    assert len({r.task for r in made}) > 4
