@@ -98,6 +98,25 @@ def test_attempts_that_land_days_late_settle_their_request(spark, scratch):
     assert sorted(map(tuple, got)) == [(1, "success", 2, 2), (2, "success", 1, 1)]
 
 
+def test_requests_of_a_poll_share_states(spark, scratch):
+    """300 places: a third succeed at once, a third at the second attempt, a third fail five times; one has no id."""
+    made = [(i, n, 500 if n < (1, 2, 9)[i % 3] else 200) for i in range(300) for n in range(1, (1, 2, 5)[i % 3] + 1)]
+    log = [(10 * i + n, 1, i, n, status, "{}", f"2025-06-01 10:00:{5 * n:02}") for i, n, status in made]
+    log += [(9001, 1, None, 1, 200, "{}", "2025-06-01 10:00:05"), *log[:40]]
+    schema = "attempt_id long, poll_id long, location_id long, attempt int, http_status int, body string, at string"
+    rows = spark.createDataFrame(log, schema).withColumn("requested_at", F.col("at").cast("timestamp")).withColumn("error", F.lit(None).cast("string"))
+    for part in ("attempt < 2", "attempt >= 2"):
+        rows.where(part).write.mode("append").parquet(f"{scratch}/in")
+        stream = fetch_outcome_stream(spark.readStream.schema(rows.schema).parquet(f"{scratch}/in")).writeStream
+        query = stream.option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start(f"{scratch}/out")
+        query.awaitTermination()
+    got = {r.location_id: (r.poll_id, r.outcome, r.attempts, r.success_attempt_id, r.last_status) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    want = {i: ((1, "success", 1, 10 * i + 1, 200), (1, "success", 2, 10 * i + 2, 200), (1, "failed", 5, None, 500))[i % 3] for i in range(300)}
+    assert got == want | {None: (1, "success", 1, 9001, 200)}
+    assert spark.read.parquet(f"{scratch}/out").count() == 301
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 30
+
+
 def test_files_out_of_order_lose_no_row(spark, scratch):
     files = [[(5, "a", 10_000)], [(1, "b", 10_000), (5, "a", 10_000)], [(1, "b", 10_000), (2, "b", 20_000), (2, "b", 20_000)]]
     for rows in files:
