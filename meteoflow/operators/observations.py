@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.operators import gap as G
 from meteoflow.operators.asof import asof_previous, order_blocks
+from meteoflow.sources.scratch import materialize
 
 OUTCOMES = ["kept", "too_soon", "duplicate", "late", "rejected"]
 
@@ -34,8 +35,9 @@ def late_data_outcomes(
     splits = order_blocks(raw.select("seq"), "seq", blocks)
     rows = raw.select("seq", "name", "dt").dropDuplicates(["seq"])
     keyed = rows.select("seq", "name", "dt", *G.key_columns(F.col("name")))
+    # Needed for the survivors and for all others, and dear to walk again.
     walk = G.gap_walk(raw, gap, start=start)
-    surv = walk.select(G._K0, G._K1, "seq", "kept", "hw_before", "hw_after")
+    surv = materialize(walk.select(G._K0, G._K1, "seq", "kept", "hw_before", "hw_after"), "walk")
     labelled = keyed.join(surv, [G._K0, G._K1, "seq"], "left")
     is_survivor = F.col("kept").isNotNull()
     # Survivor rows carry their marks; every other row (NULL dt included) takes

@@ -145,6 +145,8 @@ def gap_stream_batch(
         spark = batch_df.sparkSession
         state = GapState(spark, state_path)
         old = state.marks_before(batch_id)
+        if kind == "labels":  # nothing else is read or held in memory
+            batch_df = batch_df.select("seq", "name", "dt")
         batch = fresh_rows(batch_df, seen_arrival(old), state.arrivals_before(batch_id)).persist()
         try:
             if kind == "labels":

@@ -143,3 +143,9 @@ def test_outcomes_continue_from_marks(spark):
     got = {r.seq: (r.hw, r.outcome) for r in O.late_data_outcomes(df, start=start).collect()}
     truth = gap_rule(rows, start={"a": 4000})
     assert got == {s: (hw, outcome(d, hw, k)) for (s, _, d), (hw, k) in zip(rows, [truth[s] for s, _, _ in rows])}
+
+
+def test_outcomes_walk_the_rows_once(spark):
+    labels = O.late_data_outcomes(spark.createDataFrame([(1, "a", 5000), (2, "a", 6000)], SCHEMA))
+    assert "MapInPandas" not in labels._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.seq, r.outcome) for r in labels.collect()) == [(1, "kept"), (2, "too_soon")]
